@@ -284,6 +284,12 @@ def title_from_stem_udf(stem: pd.Series) -> pd.Series:
     return stem.map(lambda s: None if s is None else s.replace("-", " ").replace("_", " ").title())
 
 
+@F.pandas_udf(T.StringType())
+def title_underscore_udf(stem: pd.Series) -> pd.Series:
+    """File stem with ``_`` as spaces, title-cased as Python does (hyphens kept)."""
+    return stem.map(lambda s: None if s is None else s.replace("_", " ").title())
+
+
 ASSIGNMENT = T.StructType([
     T.StructField("ok", T.BooleanType()), T.StructField("error", T.StringType()),
     T.StructField("title", T.StringType()), T.StructField("description", T.StringType()),
@@ -617,6 +623,7 @@ SLIDE = T.StructType([
 DECK = T.StructType([
     T.StructField("ok", T.BooleanType()), T.StructField("error", T.StringType()),
     T.StructField("slides", T.ArrayType(SLIDE)),
+    T.StructField("page_html", T.StringType()),
 ])
 _SLIDE_RE = re.compile(r"^ppt/slides/slide(\d+)\.xml$")
 
@@ -641,7 +648,6 @@ def deck_record(data) -> dict:
         zf = zipfile.ZipFile(io.BytesIO(bytes(data)))
         names = zf.namelist()
         slides = sorted(((int(m.group(1)), n) for n in names for m in [_SLIDE_RE.match(n)] if m))
-        rels = {}
         out = []
         for no, name in slides:
             root = parse_xml(zf.read(name))
@@ -668,13 +674,38 @@ def deck_record(data) -> dict:
                                     texts.append("\n".join(_shape_paragraphs(sp)))
                             nt = "\n".join(texts).strip()
                             notes = nt or None
-            rels[no] = True
-            out.append({"slide_no": no, "title": title, "body_text": "\n".join(body), "notes": notes})
-        return {"ok": True, "error": None, "slides": out}
+            out.append({"slide_no": no, "title": title, "body_text": "\n".join(body), "notes": notes,
+                        "_shapes": body})
+        page = deck_html(out)
+        for s in out:
+            del s["_shapes"]
+        return {"ok": True, "error": None, "slides": out, "page_html": page}
     except Exception as e:
         return {"ok": False, "error": str(e)[:200], "slides": []}
 
 
+def deck_html(slides) -> str:
+    """One HTML block per slide: title as h2, each text shape as a paragraph, or a
+    list when it has several lines, then the speaker notes. Text is escaped."""
+    esc = _html.escape
+    parts = ['<div class="ppt-presentation">']
+    for s in slides:
+        parts.append(f'<div class="ppt-slide" id="slide-{s["slide_no"]}">')
+        if s["title"].strip():
+            parts.append(f"<h2>{esc(clean(s['title']))}</h2>")
+        for shape in s["_shapes"]:
+            lines = [ln.strip() for ln in shape.split("\n") if ln.strip()]
+            if len(lines) > 1:
+                parts.append("<ul>" + "".join(f"<li>{esc(clean(ln))}</li>" for ln in lines) + "</ul>")
+            elif lines:
+                parts.append(f"<p>{esc(clean(lines[0]))}</p>")
+        if s["notes"]:
+            parts.append(f'<div class="ppt-notes"><strong>Notes:</strong> {esc(clean(s["notes"]))}</div>')
+        parts.append("</div><hr>")
+    parts.append("</div>")
+    return "".join(parts)
+
+
 @F.pandas_udf(DECK)
 def parse_deck_udf(content: pd.Series) -> pd.DataFrame:
     return _frame([deck_record(b) for b in content], DECK)

@@ -85,5 +85,5 @@ class Corpus:
 
     @cached_property
     def shredded(self):
-        from coursemill.operators.content import ContentTables
-        return ContentTables(self)
+        from coursemill.plans.shredded import Shredded
+        return Shredded(self)
