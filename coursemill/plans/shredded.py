@@ -19,6 +19,7 @@ from coursemill.operators import manifest as M
 from coursemill.operators.curriculum import (assemble_course_docs, build_course_records,
                                              build_curriculum_items, content_lookup, count_content)
 from coursemill.operators.issues import union_issues
+from coursemill.session import materialize
 
 
 class Shredded:
@@ -36,7 +37,7 @@ class Shredded:
 
     @cached_property
     def resources(self):
-        return M.extract_resources(self.corpus.manifests, self.corpus.files)
+        return materialize(M.extract_resources(self.corpus.manifests, self.corpus.files))
 
     @cached_property
     def modules(self):
@@ -101,7 +102,7 @@ class Shredded:
 
     @cached_property
     def question_rows(self):
-        return C.question_rows(self.questions_parsed)
+        return materialize(C.question_rows(self.questions_parsed))
 
     @cached_property
     def questions(self):
@@ -151,7 +152,7 @@ class Shredded:
 
     @cached_property
     def pages(self):
-        return C.union_pages(self.xml_pages, self.html_pages, self.deck_pages, self.recovered, self.rekeyed)
+        return materialize(C.union_pages(self.xml_pages, self.html_pages, self.deck_pages, self.recovered, self.rekeyed))
 
     @cached_property
     def question_counts(self):
@@ -175,7 +176,7 @@ class Shredded:
 
     @cached_property
     def curriculum_items(self):
-        return build_curriculum_items(self.typed_items, self.lookup)
+        return materialize(build_curriculum_items(self.typed_items, self.lookup))
 
     def course_docs(self, attachments: DataFrame | None = None, programs: DataFrame | None = None):
         return assemble_course_docs(self.headers, self.modules, self.curriculum_items, attachments,

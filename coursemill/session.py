@@ -12,7 +12,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session should carry: UTC times, adaptive execution with
 # skew-join splitting, and Arrow batches for the few Python steps.
@@ -49,16 +49,40 @@ def build_session(master: str = "local[*]", app: str = "coursemill",
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the session's checkpoint folder, setting one only when none is set."""
-    current = checkpoint_dir(spark)
-    if current:
-        return current
+    """Return the session's checkpoint folder.
+
+    The folder named by ``spark.checkpoint.dir`` wins. Only a local session with
+    no folder set gets a fresh temporary one (tests, single-machine runs); a
+    cluster session without one is an error, since a machine-local folder would
+    not survive the loss of an executor.
+    """
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    ctx_dir = jdir.get() if jdir.isDefined() else None
+    if conf_dir and not ctx_dir:
+        spark.sparkContext.setCheckpointDir(conf_dir)
+        return conf_dir
+    if conf_dir or ctx_dir:
+        return conf_dir or ctx_dir
+    if fallback is None and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     path = fallback or tempfile.mkdtemp(prefix="coursemill-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the reliable checkpoint folder and continue from there.
+
+    Used for stages many jobs share (parsed manifests, shredded content) so that
+    one plan never re-parses the same members, and a lost executor never forces
+    a recompute from the raw archives.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder for checkpoints and written intermediate tables."""
     value = spark.conf.get("spark.checkpoint.dir", None)

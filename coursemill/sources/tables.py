@@ -81,7 +81,8 @@ class Corpus:
     @cached_property
     def manifests(self) -> DataFrame:
         from coursemill.operators.manifest import parse_manifests
-        return parse_manifests(self.package_files)
+        from coursemill.session import materialize
+        return materialize(parse_manifests(self.package_files))
 
     @cached_property
     def shredded(self):
