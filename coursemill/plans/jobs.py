@@ -435,3 +435,30 @@ def sanitize_content(spark, base) -> DataFrame:
 def export_standalone_pages(spark, base) -> DataFrame:
     c = _c(spark, base)
     return API.export_standalone_pages(c.table("api_wiki_pages"), c.table("api_courses"))
+
+
+# -- migration -------------------------------------------------------------------------------------------
+def ingest_packages(spark, base) -> DataFrame:
+    from coursemill.plans.ingest import ingest_packages as run
+    return run(_c(spark, base))
+
+
+def summarize_batch(spark, base) -> DataFrame:
+    from coursemill.plans.ingest import ingest_packages as run, summarize_batch as summarize
+    from coursemill.session import run_token, stable_token, work_path
+    c = _c(spark, base)
+    outcomes = run(c)
+    ws = work_path(spark, "ingest", run_token(c.base))
+    amap = spark.read.parquet(f"{ws}/asset_map")
+    return summarize(outcomes, amap)
+
+
+# -- streams ---------------------------------------------------------------------------------------------
+def ingest_stream(spark, base) -> DataFrame:
+    from coursemill.streaming.ingest import ingest_stream as run
+    return run(_c(spark, base))
+
+
+def job_status_stream(spark, base) -> DataFrame:
+    from coursemill.streaming.job_status import job_status_stream as run
+    return run(spark, f"{base.rstrip('/')}/job_events.parquet")

@@ -26,6 +26,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def read_stream(spark: SparkSession, path: str, schema, options: dict | None = None) -> DataFrame:
+    """A file stream over a Parquet table. A table stored as one file is streamed
+    from its folder with a glob filter on its name."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(parent)
+    return reader.parquet(path)
+
+
 class Corpus:
     """Lazily loaded source tables and shared derived stages of one corpus."""
 
@@ -36,6 +50,15 @@ class Corpus:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
 
+    @classmethod
+    def restricted(cls, corpus: "Corpus", packages: DataFrame) -> "Corpus":
+        """The same corpus limited to the given packages and their members."""
+        sub = cls(corpus.spark, corpus.base)
+        ids = packages.select("package_id")
+        sub.__dict__["packages"] = packages
+        sub.__dict__["package_files"] = corpus.package_files.join(ids, "package_id", "left_semi")
+        return sub
+
     # -- landed tables -------------------------------------------------------
     @cached_property
     def packages(self) -> DataFrame:
