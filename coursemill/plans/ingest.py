@@ -57,6 +57,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> str:
+    """Write a small text file (a schema, a pointer) through the cluster file system."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    return path
+
+
 def batch_fingerprint(packages: DataFrame) -> str:
     """Order-independent fingerprint of a set of package ids (one number to the driver)."""
     row = packages.agg(F.count(F.lit(1)).alias("n"),

@@ -462,3 +462,73 @@ def ingest_stream(spark, base) -> DataFrame:
 def job_status_stream(spark, base) -> DataFrame:
     from coursemill.streaming.job_status import job_status_stream as run
     return run(spark, f"{base.rstrip('/')}/job_events.parquet")
+
+
+# -- reports, other sources, corpus utilities --------------------------------------------------------------
+def write_reports(spark, base) -> DataFrame:
+    from coursemill.plans.ingest import ingest_packages as run, read_workspace_table
+    from coursemill.plans.reports import report_records, write_reports as write
+    from coursemill.session import run_token, work_path
+    c = _c(spark, base)
+    outcomes = run(c)
+    ws = work_path(spark, "ingest", run_token(c.base))
+    issues = read_workspace_table(spark, ws, "issues")
+    records = report_records(audit_packages(spark, base), CH.audit_courses(c.course_docs, c.store_listing),
+                             c.course_docs, c.store_listing, outcomes, issues)
+    return write(records, work_path(spark, "reports", run_token(c.base)))
+
+
+def ingest_api_courses(spark, base) -> DataFrame:
+    from coursemill.plans.api_ingest import ingest_api_courses as run
+    from coursemill.session import run_token, work_path
+    c = _c(spark, base)
+    return run(c.table, c.course_docs, work_path(spark, "api_ingest", run_token(c.base)))
+
+
+def ingest_catalog_courses(spark, base) -> DataFrame:
+    from coursemill.plans.ingest import ingest_packages as run
+    c = _c(spark, base)
+    resolved = CA.resolve_catalog_packages(c.course_catalog)
+    keys = resolved.filter("ok").select("course_id", "object_key")
+    matched = (c.packages.join(keys, F.endswith(c.packages["uri"], F.concat(F.lit("/"), keys["object_key"])))
+               .select(c.packages["*"], "course_id"))
+    outcomes = run(Corpus.restricted(c, matched.drop("course_id")))
+    return (resolved.join(matched.select("course_id", "package_id"), "course_id", "left")
+            .join(outcomes, "package_id", "left")
+            .select("course_id", "ok", "object_key", "reason", "package_id", "status", "slug"))
+
+
+def load_native_export(spark, base) -> DataFrame:
+    from coursemill.sources.native import load_native_export as run
+    return run(_c(spark, base).package_files)
+
+
+def union_questions(spark, base) -> DataFrame:
+    return API.union_questions(API.normalize_api_questions(_c(spark, base).table("api_questions")))
+
+
+def check_xml_conformance(spark, base, xsd_path: str | None = None) -> DataFrame:
+    from coursemill.operators.conformance import MANIFEST_XSD, check_xml_conformance as run
+    from coursemill.plans.ingest import write_text
+    from coursemill.session import run_token, work_path
+    if xsd_path is None:
+        xsd_path = write_text(spark, work_path(spark, "xsd", run_token("manifest"), "manifest.xsd"), MANIFEST_XSD)
+    return run(_c(spark, base).package_files, xsd_path)
+
+
+def rewrite_internal_links(spark, base) -> DataFrame:
+    from coursemill.operators.links import page_link_map, rewrite_internal_links as run
+    pages = _c(spark, base).table("api_wiki_pages").filter(F.col("body").isNotNull())
+    return run(pages, page_link_map(API.normalize_api_pages(pages, _c(spark, base).table("api_courses"))))
+
+
+def mirror_remote_assets(spark, base, allowed_hosts=()) -> DataFrame:
+    from coursemill.operators.links import mirror_remote_assets as run, remote_asset_urls
+    from coursemill.functions.markup import decode_udf
+    from coursemill.session import run_token, work_path
+    c = _c(spark, base)
+    html = (c.table("api_wiki_pages").select(F.col("body").alias("html"))
+            .unionByName(AR.member_contents(c.package_files, F.lower("rel_path").rlike(r"\.html?$"))
+                         .select(decode_udf("content").alias("html")))
+            .filter(F.col("html").isNotNull()))
+    return run(remote_asset_urls(html), work_path(spark, "mirror", run_token(c.base)), allowed_hosts)

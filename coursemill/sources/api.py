@@ -191,3 +191,14 @@ def export_standalone_pages(api_wiki_pages: DataFrame, api_courses: DataFrame) -
         F.lit("</title>\n</head>\n<body>\n"), F.coalesce("body", F.lit("")),
         F.lit("\n</body>\n</html>"))
     return pages.select("course_id", "url", safe_filename(F.col("title")).alias("filename"), doc.alias("html"))
+
+
+def union_questions(direct: DataFrame, grouped: DataFrame | None = None,
+                    banked: DataFrame | None = None) -> DataFrame:
+    """Direct, grouped and banked questions in one table, tagged by ``source``.
+    The landed snapshot holds direct questions only; callers pass the others."""
+    out = direct.withColumn("source", F.lit("direct"))
+    for df, tag in ((grouped, "group"), (banked, "bank")):
+        if df is not None:
+            out = out.unionByName(df.withColumn("source", F.lit(tag)), allowMissingColumns=True)
+    return out
