@@ -73,6 +73,14 @@ def batch_fingerprint(packages: DataFrame) -> str:
     return stable_token(str(row["n"]), str(row["h"]))
 
 
+def keep(df: DataFrame, path: str) -> DataFrame:
+    """Write a stage that later steps read more than once and continue from the
+    written copy: the stage is computed once, and a lost executor never forces
+    a recompute from the archives."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     versions = [d for d in list_dirs(spark, root) if d.startswith("v=") and complete(spark, f"{root}/{d}")]
     if not versions:
@@ -147,15 +155,17 @@ def _ingest_batch(sub: Corpus, full: Corpus, batch: str, ws: str, cdn: str) -> D
     proceed = go.join(skip, "package_id", "left_anti")
 
     # 4. assets: resolve, attach, publish once (reused by reruns), copy idempotently.
-    items = s.curriculum_items.join(proceed, "package_id", "left_semi")
-    refs = AS.item_refs(items, cdn)
-    resolved = AS.resolve_local_assets(refs, sub.files)
-    attached = AS.attach_manifest_files(s.resources, sub.files, items)
+    items = keep(s.curriculum_items.join(proceed, "package_id", "left_semi"), f"{batch}/stage/items")
+    refs = keep(AS.item_refs(items, cdn), f"{batch}/stage/refs")
+    resolved = keep(AS.resolve_local_assets(refs, sub.files), f"{batch}/stage/resolved")
+    attached = keep(AS.attach_manifest_files(s.resources, sub.files, items), f"{batch}/stage/attached")
     wanted = (resolved.filter("found").select("package_id", F.col("path").alias("rel_path"))
               .unionByName(attached.select("package_id", "rel_path")))
     amap_root = f"{ws}/asset_map"
     amap_parts = [f"{amap_root}/{d}" for d in list_dirs(spark, amap_root) if complete(spark, f"{amap_root}/{d}")]
-    fresh = AS.publish_assets(wanted, AS.member_digests(sub.package_files, wanted), s.headers, cdn)
+    digests = keep(AS.member_digests(sub.package_files, wanted), f"{batch}/stage/digests")
+    headers = keep(s.headers, f"{batch}/stage/headers")
+    fresh = AS.publish_assets(wanted, digests, headers, cdn)
     if amap_parts:
         old = spark.read.parquet(*amap_parts)
         fresh = (fresh.join(old.select("package_id", "rel_path"), ["package_id", "rel_path"], "left_anti")
@@ -173,7 +183,9 @@ def _ingest_batch(sub: Corpus, full: Corpus, batch: str, ws: str, cdn: str) -> D
     file_atts = (AS.manifest_attachments(attached, amap)
                  .join(link_atts.select("package_id", "module_pos", "item_pos", "url"),
                        ["package_id", "module_pos", "item_pos", "url"], "left_anti"))
-    docs = _assemble(s, items2, link_atts.unionByName(file_atts), programs, sub.packages)
+    atts = keep(link_atts.unionByName(file_atts), f"{batch}/stage/attachments")
+    items2 = keep(items2, f"{batch}/stage/rewritten_items")
+    docs = _assemble(headers, s.modules, items2, atts, programs, sub.packages)
     docs = docs.join(proceed, "package_id", "left_semi")
     docs.write.mode("overwrite").parquet(f"{batch}/documents")
     docs = spark.read.parquet(f"{batch}/documents")
@@ -208,9 +220,9 @@ def _ingest_batch(sub: Corpus, full: Corpus, batch: str, ws: str, cdn: str) -> D
                       F.coalesce("warnings", F.lit(0)).cast("bigint").alias("warnings"))
 
 
-def _assemble(s, items, attachments, programs, packages):
+def _assemble(headers, modules, items, attachments, programs, packages):
     from coursemill.operators.curriculum import assemble_course_docs
-    return assemble_course_docs(s.headers, s.modules, items, attachments, programs, packages)
+    return assemble_course_docs(headers, modules, items, attachments, programs, packages)
 
 
 def summarize_batch(outcomes: DataFrame, asset_map: DataFrame) -> DataFrame:
