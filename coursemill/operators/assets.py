@@ -10,7 +10,6 @@ only the 64-character digest crosses a shuffle.
 
 from __future__ import annotations
 
-import os
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -145,19 +144,10 @@ def copy_assets(asset_map: DataFrame, package_files: DataFrame, store_dir: str)
             .select("object_key", "content"))
 
     def copy(batches):
+        from coursemill.sources.store import ObjectStore
+        store = ObjectStore(store_dir)
         for pdf in batches:
-            out = []
-            for key, data in zip(pdf["object_key"], pdf["content"]):
-                dest = os.path.join(store_dir, key)
-                if os.path.exists(dest):
-                    out.append(False)
-                    continue
-                os.makedirs(os.path.dirname(dest), exist_ok=True)
-                tmp = f"{dest}.part-{os.getpid()}"
-                with open(tmp, "wb") as fh:
-                    fh.write(bytes(data))
-                os.replace(tmp, dest)
-                out.append(True)
+            out = [store.put(key, bytes(data)) for key, data in zip(pdf["object_key"], pdf["content"])]
             yield pd.DataFrame({"object_key": pdf["object_key"], "copied": out})
 
     return todo.mapInPandas(copy, "object_key string, copied boolean")
