@@ -106,3 +106,51 @@ def find_duplicate_courses(packages: DataFrame, courses: DataFrame, course_docs:
     existing = F.coalesce(existing, F.col("_by_title"))
     return j.select("package_id", existing.alias("existing_id"),
                     (existing.isNotNull() & ~F.coalesce("force", F.lit(False))).alias("skip"))
+
+
+# DuckDB SQL over the landed tables that states the same results as the jobs
+# above; the tests compare the jobs with it.
+CURRENT_JOB_STATUS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM job_events)
+SELECT task_id,
+       arg_max(status, seq) AS status,
+       arg_max(progress, seq) FILTER (WHERE progress IS NOT NULL) AS progress,
+       arg_max(message, seq) AS last_message,
+       min(ts) AS started_at,
+       arg_max(ts, seq) FILTER (WHERE status = 'completed') AS completed_at,
+       count(*) AS events
+FROM e GROUP BY task_id
+"""
+
+SEEN_PACKAGES_SQL = """
+WITH p AS (
+  SELECT package_id, lower(checksum) AS checksum, landed_at FROM packages
+  WHERE regexp_full_match(lower(checksum), '[0-9a-f]{64}')),
+j AS (
+  SELECT checksum, task_id FROM (
+    SELECT lower(checksum) AS checksum, task_id,
+           row_number() OVER (PARTITION BY lower(checksum) ORDER BY ts, task_id) AS rn
+    FROM job_events WHERE regexp_full_match(lower(checksum), '[0-9a-f]{64}')) WHERE rn = 1),
+f AS (
+  SELECT checksum, package_id FROM (
+    SELECT checksum, package_id,
+           row_number() OVER (PARTITION BY checksum ORDER BY landed_at, package_id) AS rn FROM p) WHERE rn = 1)
+SELECT p.package_id, p.checksum, j.task_id AS prior_task, f.package_id AS first_package
+FROM p LEFT JOIN j USING (checksum) LEFT JOIN f USING (checksum)
+"""
+
+CATALOG_KEYS_SQL = """
+WITH c AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY course_id ORDER BY university_id, program_id) AS rn
+                 FROM course_catalog) WHERE rn = 1),
+r AS (
+  SELECT *, CASE WHEN university_id IS NULL OR trim(university_id) = '' THEN 'university_id'
+                 WHEN program_id IS NULL OR trim(program_id) = '' THEN 'program_id'
+                 WHEN course_code IS NULL OR trim(course_code) = '' THEN 'course_code' END AS reason
+  FROM c)
+SELECT course_id, reason IS NULL AS ok,
+       CASE WHEN reason IS NULL THEN 'universities/' || university_id || '/programs/' || program_id
+                                     || '/courses/' || course_id || '/' || course_id || '.zip' END AS object_key,
+       reason
+FROM r
+"""

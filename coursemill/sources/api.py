@@ -202,3 +202,93 @@ def union_questions(direct: DataFrame, grouped: DataFrame | None = None,
         if df is not None:
             out = out.unionByName(df.withColumn("source", F.lit(tag)), allowMissingColumns=True)
     return out
+
+
+# DuckDB SQL over the landed tables that states the same results as the
+# normalisers above; the tests compare the jobs with it.
+_ISO_Z_SQL = ("CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z') "
+              "THEN try_strptime({c}, '%Y-%m-%dT%H:%M:%SZ') END")
+
+API_OUTLINE_SQL = f"""
+WITH m AS (SELECT DISTINCT * FROM api_modules),
+i AS (SELECT course_id, id AS module_id, position AS module_pos, workflow_state AS module_state,
+             unnest(items) AS it FROM m)
+SELECT c.id AS course_id, c.name AS course_title, {_ISO_Z_SQL.format(c="c.created_at")} AS created_at,
+       i.module_id, i.module_pos,
+       CASE WHEN i.module_state = 'published' THEN 'active' ELSE i.module_state END AS module_state,
+       i.it.id AS item_id, i.it.position AS item_pos, i.it.title AS item_title,
+       CASE WHEN i.it.type IN ('Page', 'Assignment', 'Quiz', 'SubHeader', 'File') THEN lower(i.it.type)
+            WHEN i.it.type = 'DiscussionTopic' THEN 'discussion'
+            WHEN i.it.type = 'ExternalUrl' THEN 'url' ELSE 'page' END AS content_type,
+       CASE WHEN i.it.workflow_state = 'published' THEN 'active' ELSE i.it.workflow_state END AS item_state,
+       nullif(i.it.content_ref, '') AS content_ref
+FROM i JOIN api_courses c ON c.id = i.course_id
+"""
+
+API_PAGES_SQL = f"""
+WITH p AS (SELECT *, {_ISO_Z_SQL.format(c="updated_at")} AS ts FROM api_wiki_pages WHERE url <> ''),
+r AS (SELECT *, row_number() OVER (PARTITION BY course_id, url
+                                   ORDER BY ts DESC NULLS LAST, body DESC NULLS LAST) AS rn FROM p)
+SELECT course_id, url, title, coalesce(body, '') AS body,
+       CASE WHEN workflow_state = 'published' THEN 'active' ELSE workflow_state END AS workflow_state,
+       ts AS updated_at, course_id IN (SELECT id FROM api_courses) AS in_course
+FROM r WHERE rn = 1
+"""
+
+API_ASSIGNMENTS_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY description DESC NULLS LAST) AS rn
+           FROM (SELECT DISTINCT * FROM api_assignments))
+SELECT id, course_id, name, coalesce(description, '') AS description,
+       coalesce(points_possible, 0.0) AS points_possible, {_ISO_Z_SQL.format(c="due_at")} AS due_at,
+       CASE WHEN workflow_state = 'published' THEN 'active' ELSE workflow_state END AS workflow_state
+FROM r WHERE rn = 1
+"""
+
+API_QUIZZES_SQL = """
+SELECT DISTINCT id, course_id, coalesce(title, 'Untitled Quiz') AS title, coalesce(description, '') AS description,
+       'assignment' AS quiz_type, time_limit, coalesce(allowed_attempts, 1) AS allowed_attempts,
+       coalesce(shuffle_answers, false) AS shuffle_answers,
+       coalesce(show_correct_answers, true) AS show_correct_answers
+FROM api_quizzes
+"""
+
+API_QUESTIONS_SQL = """
+WITH q AS (SELECT DISTINCT * FROM api_questions)
+SELECT id, quiz_id,
+       (row_number() OVER (PARTITION BY quiz_id ORDER BY position NULLS LAST, id) - 1)::INTEGER AS question_pos,
+       coalesce(question_name, 'Question') AS title,
+       CASE WHEN question_type IN ('multiple_choice_question', 'true_false_question', 'short_answer_question',
+                                   'fill_in_multiple_blanks_question', 'multiple_answers_question',
+                                   'multiple_dropdowns_question', 'matching_question', 'numerical_question',
+                                   'calculated_question', 'essay_question', 'file_upload_question',
+                                   'text_only_question', 'formula_question', 'categorization_question',
+                                   'ordering_question')
+            THEN question_type ELSE 'multiple_choice_question' END AS question_type,
+       coalesce(points_possible, 1.0) AS points_possible,
+       coalesce(len(answers), 0)::INTEGER AS answers
+FROM q
+"""
+
+API_ANSWERS_SQL = """
+WITH q AS (SELECT DISTINCT id, answers FROM api_questions),
+e AS (SELECT id, unnest(answers) AS ans, generate_subscripts(answers, 1) AS pos FROM q)
+SELECT id AS question_id, (pos - 1)::INTEGER AS answer_pos, ans.id AS answer_id,
+       CASE WHEN ans.text <> '' THEN ans.text ELSE coalesce(ans.html, '') END AS text,
+       coalesce(ans.weight, 0.0) AS weight, coalesce(ans.comments, '') AS feedback
+FROM e
+"""
+
+QUESTION_LABELS_SQL = """
+SELECT DISTINCT course_id, quiz_id, id, question_type,
+       CASE WHEN question_type IN ('multiple_choice_question', 'multiple_answers_question',
+                                   'multiple_dropdowns_question') THEN 'multiple_choice'
+            WHEN question_type IN ('short_answer_question', 'numerical_question') THEN 'short_answer'
+            WHEN question_type IN ('essay_question', 'calculated_question', 'formula_question',
+                                   'file_upload_question') THEN 'essay'
+            WHEN question_type IN ('matching_question', 'categorization_question') THEN 'matching'
+            WHEN question_type = 'fill_in_multiple_blanks_question' THEN 'fill_in_blank'
+            WHEN question_type = 'true_false_question' THEN 'true_false'
+            WHEN question_type = 'ordering_question' THEN 'ordering' END AS label
+FROM api_questions
+WHERE question_type IS NOT NULL AND question_type <> 'text_only_question'
+"""

@@ -203,3 +203,14 @@ __all__ = [
     "discover_packages", "screen_archives", "detect_formats", "standardize_packages",
     "member_listing", "file_ext",
 ]
+
+
+# DuckDB SQL over the landed tables for ``discover_packages`` with its default
+# parameters (no prefix, no name filter); the tests compare the job with it.
+DISCOVER_PACKAGES_SQL = """
+SELECT uri, regexp_extract(uri, '[^/]*$') AS name, max(size_bytes) AS size_bytes,
+       list_sort(list(package_id)) AS package_ids
+FROM packages
+WHERE lower(uri) LIKE '%.zip' OR lower(uri) LIKE '%.imscc'
+GROUP BY uri
+"""
