@@ -123,3 +123,94 @@ def find_missing_thumbnails(graded: DataFrame) -> DataFrame:
     return (decks.join(cover_keys, ["package_id", "stem"], "left_anti")
             .join(cleared_pkgs, "package_id", "left_anti")
             .select("package_id", "rel_path"))
+
+
+# DuckDB SQL for the audit jobs above; the tests compare the jobs with it.
+_EXT_SQL = "lower(regexp_extract(regexp_extract({p}, '[^/]*$'), '^.+\\.([^.]+)$', 1))"
+
+GRADE_ASSETS_SQL = f"""
+WITH c AS (
+  SELECT package_id, rel_path, string_split(rel_path, '/') AS parts FROM package_files
+  WHERE NOT is_dir AND regexp_extract(rel_path, '[^/]*$') = 'imsmanifest.xml'),
+b AS (
+  SELECT package_id, regexp_extract(rel_path, '^(.*)/[^/]*$', 1) AS root,
+         row_number() OVER (PARTITION BY package_id
+                            ORDER BY length(rel_path) - length(replace(rel_path, '/', '')), rel_path) AS rn
+  FROM c WHERE NOT list_has_any(list_slice(parts, 1, len(parts) - 1), ['quiz', 'non_cc_assessments'])),
+r AS (
+  SELECT p.package_id, coalesce(b.root, '') AS root
+  FROM (SELECT DISTINCT package_id FROM package_files) p
+  LEFT JOIN b ON b.package_id = p.package_id AND b.rn = 1),
+m AS (
+  SELECT f.package_id, f.rel_path, max(f.size_bytes) AS size_bytes
+  FROM package_files f JOIN r USING (package_id)
+  WHERE NOT f.is_dir AND (r.root = '' OR starts_with(f.rel_path, r.root || '/'))
+    AND NOT list_has_any(string_split(CASE WHEN r.root = '' THEN f.rel_path
+                                           ELSE substr(f.rel_path, length(r.root) + 2) END, '/'),
+                         ['tutor_lms_output', '.git', '__pycache__', 'lms_output'])
+  GROUP BY f.package_id, f.rel_path),
+e AS (SELECT *, {_EXT_SQL.format(p="rel_path")} AS ext FROM m),
+g AS (
+  SELECT *, CASE WHEN ext = 'xml' THEN 'xml'
+                 WHEN ext = 'qti' THEN 'qti'
+                 WHEN ext IN ('ppt', 'pptx') THEN 'ppt'
+                 WHEN ext IN ('png', 'jpg', 'jpeg', 'jfif', 'gif', 'svg', 'webp', 'bmp', 'ico') THEN 'images'
+                 WHEN ext IN ('pdf', 'doc', 'docx', 'xls', 'xlsx', 'txt') THEN 'documents'
+                 WHEN ext IN ('mp4', 'webm', 'mov', 'avi', 'mkv', 'ogv', 'm4v', 'mp3', 'wav', 'ogg', 'm4a')
+                      THEN 'videos'
+                 WHEN ext IN ('html', 'htm') THEN 'html'
+                 WHEN ext IN ('zip', 'csv', 'ipynb', 'json', 'js', 'css', 'py', 'rb') THEN 'other'
+                 WHEN ext = '' THEN 'media' END AS category
+  FROM e)
+SELECT package_id, rel_path, category,
+       CASE WHEN size_bytes = 0 THEN 'fail'
+            WHEN size_bytes < CASE WHEN category IN ('qti', 'ppt', 'documents') THEN 512
+                                   WHEN category IN ('xml', 'html') THEN 50
+                                   WHEN category IN ('images', 'videos') THEN 100
+                                   WHEN category = 'media' THEN 1000 ELSE 0 END THEN 'retry'
+            ELSE 'pass' END AS status,
+       size_bytes
+FROM g WHERE category IS NOT NULL
+"""
+
+ASSET_AUDIT_SQL = f"""
+SELECT package_id, category, count(*) AS total,
+       count(*) FILTER (WHERE status = 'pass') AS passed,
+       count(*) FILTER (WHERE status = 'fail') AS failed,
+       count(*) FILTER (WHERE status = 'retry') AS retried,
+       round_even(count(*) FILTER (WHERE status = 'pass') / count(*) * 100.0, 0)::INTEGER AS pass_rate
+FROM ({GRADE_ASSETS_SQL}) graded
+GROUP BY CUBE (package_id, category)
+"""
+
+ASSET_BREAKDOWN_SQL = f"""
+WITH d AS (SELECT DISTINCT package_id, rel_path, {_EXT_SQL.format(p="rel_path")} AS ext
+           FROM package_files WHERE NOT is_dir),
+p AS (SELECT DISTINCT package_id FROM package_files)
+SELECT p.package_id,
+       count(d.ext) FILTER (WHERE d.ext = 'xml') AS xml,
+       count(d.ext) FILTER (WHERE d.ext IN ('ppt', 'pptx')) AS ppt,
+       count(d.ext) FILTER (WHERE d.ext IN ('png', 'jpg', 'jpeg', 'gif', 'svg', 'webp', 'bmp', 'ico')) AS images,
+       count(d.ext) FILTER (WHERE d.ext IN ('pdf', 'doc', 'docx', 'xls', 'xlsx', 'txt', 'html', 'qti'))
+           AS documents,
+       count(d.ext) FILTER (WHERE d.ext IN ('mp4', 'webm', 'mov', 'avi', 'mkv')) AS videos,
+       count(d.ext) FILTER (WHERE d.ext NOT IN ('xml', 'ppt', 'pptx', 'png', 'jpg', 'jpeg', 'gif', 'svg', 'webp',
+                                                'bmp', 'ico', 'pdf', 'doc', 'docx', 'xls', 'xlsx', 'txt', 'html',
+                                                'qti', 'mp4', 'webm', 'mov', 'avi', 'mkv')) AS other
+FROM p LEFT JOIN d USING (package_id)
+GROUP BY p.package_id
+"""
+
+STRUCTURE_SNAPSHOT_SQL = """
+SELECT package_id,
+       bool_or(rel_path = 'imsmanifest.xml') AS has_manifest,
+       bool_or(starts_with(rel_path, 'course_settings/')) AS has_course_settings,
+       bool_or(starts_with(rel_path, 'quiz/')) AS has_quiz,
+       bool_or(starts_with(rel_path, 'web_resources/')) AS has_web_resources,
+       bool_or(starts_with(rel_path, 'wiki_content/')) AS has_wiki_content,
+       bool_or(starts_with(rel_path, 'non_cc_assessments/')) AS has_non_cc_assessments,
+       count(DISTINCT rel_path) FILTER (WHERE NOT is_dir) AS files,
+       count(DISTINCT split_part(rel_path, '/', 1))
+           FILTER (WHERE contains(rel_path, '/') AND NOT starts_with(rel_path, '.')) AS top_dirs
+FROM package_files GROUP BY package_id
+"""

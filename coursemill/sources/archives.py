@@ -214,3 +214,40 @@ FROM packages
 WHERE lower(uri) LIKE '%.zip' OR lower(uri) LIKE '%.imscc'
 GROUP BY uri
 """
+
+# DuckDB SQL for the member listings above; the tests compare the jobs with it.
+EXPLODE_ARCHIVES_SQL = """
+WITH w AS (
+  SELECT package_id,
+         CASE WHEN bool_and(contains(rel_path, '/'))
+                   AND min(split_part(rel_path, '/', 1)) = max(split_part(rel_path, '/', 1))
+              THEN min(split_part(rel_path, '/', 1)) || '/' END AS wrapper
+  FROM package_files GROUP BY package_id)
+SELECT DISTINCT f.package_id,
+       CASE WHEN w.wrapper IS NULL THEN f.rel_path ELSE substr(f.rel_path, length(w.wrapper) + 1) END AS rel_path,
+       f.size_bytes, f.content IS NOT NULL AS has_content
+FROM package_files f JOIN w USING (package_id)
+WHERE NOT f.is_dir
+"""
+
+SCAN_PACKAGE_FILES_SQL = """
+SELECT DISTINCT package_id, rel_path, size_bytes,
+       (length(rel_path) - length(replace(rel_path, '/', '')))::INTEGER AS depth
+FROM package_files
+WHERE NOT is_dir
+  AND NOT list_has_any(string_split(rel_path, '/'), ['tutor_lms_output', '.git', '__pycache__', 'lms_output'])
+"""
+
+PACKAGE_ROOTS_SQL = """
+WITH c AS (
+  SELECT package_id, rel_path, string_split(rel_path, '/') AS parts FROM package_files
+  WHERE NOT is_dir AND regexp_extract(rel_path, '[^/]*$') = 'imsmanifest.xml'),
+b AS (
+  SELECT package_id, regexp_extract(rel_path, '^(.*)/[^/]*$', 1) AS root,
+         row_number() OVER (PARTITION BY package_id
+                            ORDER BY length(rel_path) - length(replace(rel_path, '/', '')), rel_path) AS rn
+  FROM c WHERE NOT list_has_any(list_slice(parts, 1, len(parts) - 1), ['quiz', 'non_cc_assessments'])),
+p AS (SELECT DISTINCT package_id FROM package_files)
+SELECT p.package_id, coalesce(b.root, '') AS root, coalesce(b.root, '') <> '' AS nested
+FROM p LEFT JOIN b ON b.package_id = p.package_id AND b.rn = 1
+"""

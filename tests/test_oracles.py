@@ -13,11 +13,18 @@ import os
 import duckdb
 import pytest
 
-from coursemill.operators import catalog
+from coursemill.operators import catalog, files
 from coursemill.plans import jobs
 from coursemill.sources import api, archives
 
 CASES = {
+    "explode_archives": archives.EXPLODE_ARCHIVES_SQL,
+    "scan_package_files": archives.SCAN_PACKAGE_FILES_SQL,
+    "locate_package_roots": archives.PACKAGE_ROOTS_SQL,
+    "grade_assets": files.GRADE_ASSETS_SQL,
+    "asset_audit": files.ASSET_AUDIT_SQL,
+    "asset_breakdown": files.ASSET_BREAKDOWN_SQL,
+    "structure_snapshot": files.STRUCTURE_SNAPSHOT_SQL,
     "discover_packages": archives.DISCOVER_PACKAGES_SQL,
     "current_job_status": catalog.CURRENT_JOB_STATUS_SQL,
     "find_seen_packages": catalog.SEEN_PACKAGES_SQL,
