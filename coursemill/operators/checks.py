@@ -284,3 +284,49 @@ def upsert_courses(target: DataFrame, incoming: DataFrame) -> DataFrame:
                 .withColumn("_id", F.coalesce("_tid", "_id")).select(*cols))
     kept = t.join(winners.select("_k"), "_k", "left_anti").select(*cols)
     return kept.unionByName(replaced)
+
+
+# DuckDB SQL over the stored documents that states the same results as the
+# checks above; the tests compare the jobs with it.
+REQUIRED_FIELDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT _id, '{f}' AS field, "
+    f"CASE WHEN {f} IS NULL OR {f} = '' THEN 'FAIL' ELSE 'PASS' END AS status, "
+    f"CASE WHEN {f} IS NULL OR {f} = '' THEN 'MISSING' ELSE substr({f}, 1, 90) END AS value FROM course_docs"
+    if f != "curriculum" else
+    "SELECT _id, 'curriculum' AS field, "
+    "CASE WHEN coalesce(len(curriculum), 0) = 0 THEN 'FAIL' ELSE 'PASS' END AS status, "
+    "CASE WHEN coalesce(len(curriculum), 0) = 0 THEN 'MISSING' "
+    "ELSE len(curriculum)::VARCHAR || ' module(s)' END AS value FROM course_docs"
+    for f in REQUIRED_FIELDS)
+
+METADATA_CHECKS_SQL = """
+SELECT _id, 'image' AS "check",
+       CASE WHEN featuredImage IS NULL OR featuredImage = '' OR contains(featuredImage, 'placehold.co')
+            THEN 'WARN' ELSE 'PASS' END AS status FROM course_docs
+UNION ALL
+SELECT _id, 'code', CASE WHEN courseCode IS NULL OR courseCode IN ('', 'IMPORTED') THEN 'WARN' ELSE 'PASS' END
+FROM course_docs
+UNION ALL
+SELECT _id, 'department', CASE WHEN department IS NULL OR department IN ('', 'Imported') THEN 'WARN' ELSE 'PASS' END
+FROM course_docs
+UNION ALL
+SELECT _id, 'description', CASE WHEN length(coalesce(description, '')) < 30 THEN 'WARN' ELSE 'PASS' END
+FROM course_docs
+"""
+
+STORED_ASSETS_SQL = f"""
+WITH m AS (SELECT _id, unnest(curriculum) AS md, generate_subscripts(curriculum, 1) AS mi FROM course_docs),
+i AS (SELECT _id, mi, unnest(md.items) AS it, generate_subscripts(md.items, 1) AS ii FROM m),
+a AS (SELECT _id, mi, ii, unnest(it.attachments) AS att, generate_subscripts(it.attachments, 1) AS ai FROM i),
+u AS (SELECT _id, att.url AS url, att.name AS name,
+             row_number() OVER (PARTITION BY _id, att.url ORDER BY mi, ii, ai) AS rn
+      FROM a WHERE att.url <> ''),
+s AS (SELECT object_key, max(size_bytes) AS size_bytes FROM store_listing GROUP BY object_key)
+SELECT u._id, u.url, u.name,
+       CASE WHEN NOT starts_with(u.url, '{DEFAULT_CDN}') THEN 'SKIP'
+            WHEN s.object_key IS NULL THEN 'FAIL'
+            WHEN s.size_bytes = 0 THEN 'RETRY' ELSE 'PASS' END AS status,
+       CASE WHEN starts_with(u.url, '{DEFAULT_CDN}') THEN s.size_bytes END AS size_bytes
+FROM u LEFT JOIN s ON starts_with(u.url, '{DEFAULT_CDN}') AND s.object_key = substr(u.url, {len(DEFAULT_CDN) + 1})
+WHERE u.rn = 1
+"""

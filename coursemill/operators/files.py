@@ -214,3 +214,26 @@ SELECT package_id,
            FILTER (WHERE contains(rel_path, '/') AND NOT starts_with(rel_path, '.')) AS top_dirs
 FROM package_files GROUP BY package_id
 """
+
+FINGERPRINT_SHA256_SQL = """
+SELECT package_id, rel_path, 'sha256' AS algorithm, min(sha256(content)) AS digest
+FROM package_files WHERE NOT is_dir AND content IS NOT NULL
+GROUP BY package_id, rel_path
+"""
+
+DESCRIBE_FILES_SQL = f"""
+WITH m AS (SELECT package_id, rel_path, max(size_bytes) AS size_bytes
+           FROM package_files WHERE NOT is_dir GROUP BY package_id, rel_path),
+n AS (SELECT *, regexp_extract(rel_path, '[^/]*$') AS name, {_EXT_SQL.format(p="rel_path")} AS ext FROM m)
+SELECT package_id, rel_path, name,
+       CASE WHEN ext <> '' THEN regexp_extract(name, '^(.+)\\.[^.]+$', 1) ELSE name END AS stem, ext,
+       CASE WHEN size_bytes < 1024 THEN size_bytes::VARCHAR || 'B'
+            WHEN size_bytes / 1024.0 < 1024 THEN printf('%.1f', round_even(size_bytes / 1024.0, 1)) || 'KB'
+            WHEN size_bytes / 1048576.0 < 1024 THEN printf('%.1f', round_even(size_bytes / 1048576.0, 1)) || 'MB'
+            ELSE printf('%.1f', round_even(size_bytes / 1073741824.0, 1)) || 'GB' END AS attach_label,
+       CASE WHEN size_bytes < 1024 THEN size_bytes::VARCHAR || '.0 B'
+            WHEN size_bytes // 1024 < 1024 THEN (size_bytes // 1024)::VARCHAR || '.0 KB'
+            WHEN size_bytes // 1048576 < 1024 THEN (size_bytes // 1048576)::VARCHAR || '.0 MB'
+            ELSE (size_bytes // 1073741824)::VARCHAR || '.0 GB' END AS report_label
+FROM n
+"""

@@ -79,7 +79,7 @@ def structure_snapshot(spark, base) -> DataFrame:
 
 
 def describe_files(spark, base) -> DataFrame:
-    return FI.describe_files(_c(spark, base).files)
+    return FI.describe_files(AR.member_listing(_c(spark, base).package_files))
 
 
 def fingerprint_content(spark, base, algorithm: str = "sha256") -> DataFrame:

@@ -13,11 +13,16 @@ import os
 import duckdb
 import pytest
 
-from coursemill.operators import catalog, files
+from coursemill.operators import catalog, checks, files
 from coursemill.plans import jobs
 from coursemill.sources import api, archives
 
 CASES = {
+    "fingerprint_content": files.FINGERPRINT_SHA256_SQL,
+    "describe_files": files.DESCRIBE_FILES_SQL,
+    "check_required_fields": checks.REQUIRED_FIELDS_SQL,
+    "check_metadata": checks.METADATA_CHECKS_SQL,
+    "verify_stored_assets": checks.STORED_ASSETS_SQL,
     "explode_archives": archives.EXPLODE_ARCHIVES_SQL,
     "scan_package_files": archives.SCAN_PACKAGE_FILES_SQL,
     "locate_package_roots": archives.PACKAGE_ROOTS_SQL,
