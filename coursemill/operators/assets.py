@@ -58,8 +58,9 @@ def attach_manifest_files(resources: DataFrame, files: DataFrame, items: DataFra
     key (2), title-key containment (3) or the course's first item (4).
 
     Returns ``package_id, resource_id, module_pos, item_pos, tier, name, size_label``
-    (plus ``rel_path``). Tier 3 is a theta join restricted to one package and to
-    the resources no earlier tier matched.
+    (plus ``rel_path``). Every tier is an equi-join: tier 3's containment test
+    joins on substrings of the keys (see ``_containment_matches``), so no package
+    ever pairs all of its resources with all of its items.
     """
     res = (resources.filter(F.col("file_exists") & file_ext("href").isin(*UPLOADABLE_EXTS))
            .join(files.select("package_id", F.col("rel_path").alias("href"), "size_bytes"), ["package_id", "href"])
@@ -67,9 +68,14 @@ def attach_manifest_files(resources: DataFrame, files: DataFrame, items: DataFra
                    title_key(file_stem("href")).alias("skey")))
     it = items.select("package_id", "module_pos", "item_pos", "item_id",
                       F.col("content_ref").alias("key"), title_key("title").alias("tkey"))
-    t1 = (res.join(it, ["package_id"])
-          .filter((F.col("item_id") == F.col("resource_id")) | (F.col("key") == F.col("resource_id")))
-          .select("package_id", "resource_id", "module_pos", "item_pos", F.lit(1).alias("tier")))
+    # item id or content reference equals the resource id: two equi-joins, the
+    # second without the pairs the first already holds
+    by_id = res.join(it.withColumnRenamed("item_id", "resource_id"), ["package_id", "resource_id"])
+    by_ref = (res.join(it.withColumnRenamed("key", "resource_id"), ["package_id", "resource_id"])
+              .filter(~F.coalesce(F.col("item_id") == F.col("resource_id"), F.lit(False))))
+    t1 = (by_id.select("package_id", "resource_id", "module_pos", "item_pos")
+          .unionByName(by_ref.select("package_id", "resource_id", "module_pos", "item_pos"))
+          .withColumn("tier", F.lit(1)))
     rest = res.join(t1.select("package_id", "resource_id").distinct(), ["package_id", "resource_id"], "left_anti")
     by_key = (it.filter(F.col("tkey") != "")
               .groupBy("package_id", F.col("tkey").alias("skey"))
@@ -80,8 +86,7 @@ def attach_manifest_files(resources: DataFrame, files: DataFrame, items: DataFra
     rest = rest.join(t2.select("package_id", "resource_id"), ["package_id", "resource_id"], "left_anti")
     keys = (it.filter(F.col("tkey") != "").groupBy("package_id", "tkey")
             .agg(F.min(F.struct("module_pos", "item_pos")).alias("pos")))
-    t3 = (rest.filter(F.col("skey") != "").join(keys, "package_id")
-          .filter(F.contains("skey", F.col("tkey")) | F.contains("tkey", F.col("skey")))
+    t3 = (_containment_matches(rest.filter(F.col("skey") != ""), keys)
           .groupBy("package_id", "resource_id").agg(F.min("pos").alias("pos"))
           .select("package_id", "resource_id", F.col("pos.module_pos").alias("module_pos"),
                   F.col("pos.item_pos").alias("item_pos"), F.lit(3).alias("tier")))
@@ -97,6 +102,38 @@ def attach_manifest_files(resources: DataFrame, files: DataFrame, items: DataFra
                     "rel_path"))
 
 
+def _substrings(col, lengths=None) -> F.Column:
+    """Every substring of ``col`` (or only those whose length is in ``lengths``)."""
+    n = F.length(col)
+    lens = F.sequence(F.lit(1), n) if lengths is None else F.filter(lengths, lambda l: l <= n)
+    return F.flatten(F.transform(lens, lambda l: F.transform(F.sequence(F.lit(1), n - l + 1),
+                                                             lambda j: col.substr(j, l))))
+
+
+def _containment_matches(resources: DataFrame, keys: DataFrame) -> DataFrame:
+    """(package_id, resource_id, pos) where a resource's key ``skey`` contains an
+    item key ``tkey`` of the same package, or is contained in one.
+
+    Both directions are equi-joins on substrings: each unmatched resource key is
+    expanded into its substrings (joined to the item keys), and each item key
+    into its substrings of the lengths that the package's unmatched resource
+    keys have (joined to those keys). Rows grow with key length, never with the
+    number of items times resources of a package.
+    """
+    r = resources.select("package_id", "resource_id", "skey").distinct()
+    inside = (r.select("package_id", "resource_id", F.explode(F.array_distinct(_substrings(F.col("skey"))))
+                       .alias("tkey"))
+              .join(keys, ["package_id", "tkey"])
+              .select("package_id", "resource_id", "pos"))
+    lengths = r.groupBy("package_id").agg(F.collect_set(F.length("skey")).alias("_lens"))
+    around = (keys.join(lengths, "package_id")
+              .select("package_id", "pos",
+                      F.explode(F.array_distinct(_substrings(F.col("tkey"), F.col("_lens")))).alias("skey"))
+              .join(r, ["package_id", "skey"])
+              .select("package_id", "resource_id", "pos"))
+    return inside.unionByName(around)
+
+
 def member_digests(package_files: DataFrame, wanted: DataFrame) -> DataFrame:
     """SHA-256 of the bytes of the wanted (package_id, rel_path) members, rebased on
     the archive root. Hashing happens before the shuffle."""
