@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from coursemill.operators import assets as AS
 from coursemill.operators import catalog as CA
 from coursemill.operators import checks as CH
+from coursemill.operators import manifest as MA
 from coursemill.operators.issues import ISSUE_COLUMNS, issue, rollup_issues, union_issues
 from coursemill.session import run_token, stable_token, work_path
 from coursemill.sources import archives as AR
@@ -120,12 +121,17 @@ def ingest_packages(corpus: Corpus, workspace: str | None = None, cdn: str = CH.
 
 def _ingest_batch(sub: Corpus, full: Corpus, batch: str, ws: str, cdn: str) -> DataFrame:
     spark = sub.spark
-    s = sub.shredded
-    # 1. screen, detect, validate: anything that fails stops the package.
-    screen = AR.screen_archives(sub.packages, sub.package_files)
-    formats = AR.detect_formats(sub.packages, sub.files)
-    gate = (sub.packages.select("package_id", "uri")
-            .join(screen, "package_id").join(formats, "package_id").join(s.validation, "package_id"))
+    # 1. screen every archive; detect and validate only what screening passed; shred
+    # only what all three passed. A stopped package is never parsed, so an oversized
+    # or corrupt archive costs one aggregate over its listing, and its only issue is
+    # the one that stopped it.
+    screen = keep(AR.screen_archives(sub.packages, sub.package_files), f"{batch}/stage/screen")
+    screened = Corpus.restricted(sub, sub.packages.join(screen.filter("is_valid").select("package_id"),
+                                                        "package_id", "left_semi"))
+    formats = AR.detect_formats(screened.packages, screened.files)
+    validation = screened.shredded.validation
+    gate = (sub.packages.select("package_id", "uri").join(screen, "package_id")
+            .join(formats, "package_id", "left").join(validation, "package_id", "left"))
     reason = (F.when(~F.col("is_valid"), F.concat(F.lit("archive: "), F.col("reason")))
               .when(F.col("format") == "unknown", F.lit("format: unknown"))
               .when(~F.col("passed"), F.concat(F.lit("validation: "), F.col("failed_check"))))
@@ -134,12 +140,14 @@ def _ingest_batch(sub: Corpus, full: Corpus, batch: str, ws: str, cdn: str) -> D
         .write.mode("overwrite").parquet(f"{batch}/quarantine")
     gate = spark.read.parquet(f"{batch}/quarantine")
     go = sub.packages.select("package_id").join(gate.select("package_id"), "package_id", "left_anti")
-
-    screen_issues = union_issues(
+    unknown = formats.filter(F.col("format") == "unknown")
+    stop_issues = union_issues(
         issue(screen.filter(~F.col("is_valid")), "screen", "critical", "ARCHIVE_REJECTED",
               F.concat(F.lit("Archive rejected: "), F.col("reason")), F.col("bad_name")),
-        issue(formats.filter(F.col("format") == "unknown"), "detect", "critical", "UNKNOWN_FORMAT",
-              F.lit("Package format is not recognised")))
+        issue(unknown, "detect", "critical", "UNKNOWN_FORMAT", F.lit("Package format is not recognised")),
+        MA.validation_issues(validation.join(unknown.select("package_id"), "package_id", "left_anti")))
+    gc = Corpus.restricted(screened, sub.packages.join(go, "package_id", "left_semi"))
+    s = gc.shredded
 
     # 2. shredded source tables of the packages that go on.
     for name in SOURCE_TABLES:
@@ -150,20 +158,20 @@ def _ingest_batch(sub: Corpus, full: Corpus, batch: str, ws: str, cdn: str) -> D
     target_path = latest_snapshot(spark, f"{ws}/course_docs")
     target = spark.read.parquet(target_path) if target_path else full.course_docs
     programs = CA.resolve_programs(sub.packages, full.course_catalog)
-    dups = CA.find_duplicate_courses(sub.packages, s.courses, target, programs)
+    dups = CA.find_duplicate_courses(gc.packages, s.courses, target, programs)
     skip = dups.filter("skip").select("package_id")
     proceed = go.join(skip, "package_id", "left_anti")
 
     # 4. assets: resolve, attach, publish once (reused by reruns), copy idempotently.
     items = keep(s.curriculum_items.join(proceed, "package_id", "left_semi"), f"{batch}/stage/items")
     refs = keep(AS.item_refs(items, cdn), f"{batch}/stage/refs")
-    resolved = keep(AS.resolve_local_assets(refs, sub.files), f"{batch}/stage/resolved")
-    attached = keep(AS.attach_manifest_files(s.resources, sub.files, items), f"{batch}/stage/attached")
+    resolved = keep(AS.resolve_local_assets(refs, gc.files), f"{batch}/stage/resolved")
+    attached = keep(AS.attach_manifest_files(s.resources, gc.files, items), f"{batch}/stage/attached")
     wanted = (resolved.filter("found").select("package_id", F.col("path").alias("rel_path"))
               .unionByName(attached.select("package_id", "rel_path")))
     amap_root = f"{ws}/asset_map"
     amap_parts = [f"{amap_root}/{d}" for d in list_dirs(spark, amap_root) if complete(spark, f"{amap_root}/{d}")]
-    digests = keep(AS.member_digests(sub.package_files, wanted), f"{batch}/stage/digests")
+    digests = keep(AS.member_digests(gc.package_files, wanted), f"{batch}/stage/digests")
     headers = keep(s.headers, f"{batch}/stage/headers")
     fresh = AS.publish_assets(wanted, digests, headers, cdn)
     if amap_parts:
@@ -175,7 +183,7 @@ def _ingest_batch(sub: Corpus, full: Corpus, batch: str, ws: str, cdn: str) -> D
     fresh.write.mode("overwrite").parquet(f"{amap_root}/{os.path.basename(batch)}")
     amap = spark.read.parquet(*(amap_parts + [f"{amap_root}/{os.path.basename(batch)}"])) \
         .select("package_id", "rel_path", "object_key", "url", "content_type", "outcome", "listed_path")
-    copies = AS.copy_assets(amap.join(proceed, "package_id", "left_semi"), sub.package_files, f"{ws}/store")
+    copies = AS.copy_assets(amap.join(proceed, "package_id", "left_semi"), gc.package_files, f"{ws}/store")
     copies.write.mode("overwrite").parquet(f"{batch}/copies")
 
     # 5. rewrite links, attach files, assemble and guard the documents.
@@ -185,7 +193,7 @@ def _ingest_batch(sub: Corpus, full: Corpus, batch: str, ws: str, cdn: str) -> D
                        ["package_id", "module_pos", "item_pos", "url"], "left_anti"))
     atts = keep(link_atts.unionByName(file_atts), f"{batch}/stage/attachments")
     items2 = keep(items2, f"{batch}/stage/rewritten_items")
-    docs = _assemble(headers, s.modules, items2, atts, programs, sub.packages)
+    docs = _assemble(headers, s.modules, items2, atts, programs, gc.packages)
     docs = docs.join(proceed, "package_id", "left_semi")
     docs.write.mode("overwrite").parquet(f"{batch}/documents")
     docs = spark.read.parquet(f"{batch}/documents")
@@ -200,7 +208,7 @@ def _ingest_batch(sub: Corpus, full: Corpus, batch: str, ws: str, cdn: str) -> D
     CH.build_manual_tasks(written, full.store_listing, cdn).write.mode("overwrite").parquet(f"{batch}/manual_tasks")
 
     # 7. issues and outcomes.
-    all_issues = union_issues(screen_issues, s.issues, CH.oversize_issues(guard))
+    all_issues = union_issues(stop_issues, s.issues, CH.oversize_issues(guard))
     all_issues.write.mode("overwrite").parquet(f"{batch}/issues")
     all_issues = spark.read.parquet(f"{batch}/issues")
     roll = rollup_issues(sub.packages, all_issues)

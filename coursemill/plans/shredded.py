@@ -4,7 +4,9 @@
 items; members → pages, assignments, quizzes, questions, discussions, links and
 decks; orphans → recovered pages; everything → one ``issues`` table. Each
 property is a lazily built DataFrame, so a job that needs only resources never
-plans the page shredders.
+plans the page shredders. Each parser's output is written once to the checkpoint
+folder, because both its table and its issues read it: the Python parsers run
+once per member, never twice.
 """
 
 from __future__ import annotations
@@ -66,11 +68,11 @@ class Shredded:
     # -- content -----------------------------------------------------------------
     @cached_property
     def xml_parsed(self):
-        return C.parse_xml_pages(self.pf)
+        return materialize(C.parse_xml_pages(self.pf))
 
     @cached_property
     def html_parsed(self):
-        return C.parse_html_pages(self.pf)
+        return materialize(C.parse_html_pages(self.pf))
 
     @cached_property
     def xml_pages(self):
@@ -82,7 +84,7 @@ class Shredded:
 
     @cached_property
     def assignments_parsed(self):
-        return C.parse_assignments(self.pf)
+        return materialize(C.parse_assignments(self.pf))
 
     @cached_property
     def assignments(self):
@@ -90,7 +92,7 @@ class Shredded:
 
     @cached_property
     def quizzes_parsed(self):
-        return C.parse_quizzes(self.pf)
+        return materialize(C.parse_quizzes(self.pf))
 
     @cached_property
     def quizzes(self):
@@ -114,7 +116,7 @@ class Shredded:
 
     @cached_property
     def discussions_parsed(self):
-        return C.parse_discussions(self.pf, self.resources)
+        return materialize(C.parse_discussions(self.pf, self.resources))
 
     @cached_property
     def discussions(self):
@@ -122,7 +124,7 @@ class Shredded:
 
     @cached_property
     def weblinks_parsed(self):
-        return C.parse_weblinks(self.pf, self.resources)
+        return materialize(C.parse_weblinks(self.pf, self.resources))
 
     @cached_property
     def weblinks(self):
@@ -130,7 +132,7 @@ class Shredded:
 
     @cached_property
     def decks_parsed(self):
-        return C.parse_decks(self.pf, self.resources)
+        return materialize(C.parse_decks(self.pf, self.resources))
 
     @cached_property
     def slides(self):

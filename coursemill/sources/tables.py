@@ -57,6 +57,10 @@ class Corpus:
         ids = packages.select("package_id")
         sub.__dict__["packages"] = packages
         sub.__dict__["package_files"] = corpus.package_files.join(ids, "package_id", "left_semi")
+        # stages the parent already wrote are filtered, not parsed again
+        for name in ("manifests", "files"):
+            if name in corpus.__dict__:
+                sub.__dict__[name] = corpus.__dict__[name].join(ids, "package_id", "left_semi")
         return sub
 
     # -- landed tables -------------------------------------------------------
@@ -89,7 +93,9 @@ class Corpus:
     def files(self) -> DataFrame:
         """Distinct member listing, rebased on the archive root (no bytes)."""
         from coursemill.sources.archives import explode_archives
-        return explode_archives(self.package_files)
+        from coursemill.session import materialize
+        # no member bytes: small next to the corpus, and read by most stages
+        return materialize(explode_archives(self.package_files))
 
     @cached_property
     def roots(self) -> DataFrame:
