@@ -140,7 +140,7 @@ def assemble_course_docs(headers: DataFrame, modules: DataFrame, items: DataFram
     else:
         h = h.withColumn("_ts", F.lit(None).cast("string"))
     return h.select(
-        F.substring(F.sha2(F.concat(F.lit("course:"), F.col("package_id")), 256), 1, 24).alias("_id"),
+        course_doc_id().alias("_id"),
         F.col("university"), F.col("author_id").alias("authorId"), F.col("title"), F.col("slug"),
         F.col("course_url").alias("courseUrl"), F.col("course_code").alias("courseCode"),
         F.col("department"), F.col("description"), F.col("short_description").alias("shortDescription"),
@@ -151,6 +151,28 @@ def assemble_course_docs(headers: DataFrame, modules: DataFrame, items: DataFram
         F.col("package_id"))
 
 
+def course_doc_id(package_col="package_id") -> F.Column:
+    """The stored document id of a package's course (stable across reruns)."""
+    return F.substring(F.sha2(F.concat(F.lit("course:"), F.col(package_col)), 256), 1, 24)
+
+
+def document_size_floor(items: DataFrame, attachments: DataFrame | None = None) -> DataFrame:
+    """``package_id, bytes``: a lower bound of each course document's serialised
+    size, from the text its items and attachments carry.
+
+    A sum per package, so it combines map-side however large one course is. A
+    course whose floor is over the store's limit can be rejected without nesting
+    it, so no task ever gathers an oversized document.
+    """
+    def text_bytes(*cols):
+        return sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in cols), F.lit(0)).cast("bigint")
+
+    parts = items.select("package_id", text_bytes("title", "content").alias("b"))
+    if attachments is not None:
+        parts = parts.unionByName(attachments.select("package_id", text_bytes("name", "url").alias("b")))
+    return parts.groupBy("package_id").agg(F.sum("b").alias("bytes"))
+
+
 def doc_summary(docs: DataFrame) -> DataFrame:
     """``package_id, slug, title, modules, items`` of assembled documents."""
     n_items = F.aggregate(F.col("curriculum"), F.lit(0), lambda acc, m: acc + F.size(m["items"]))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coursemill.operators import checks as CH
 from coursemill.operators.curriculum import (ZERO_ID, assemble_course_docs, build_course_records,
-                                             build_curriculum_items, content_lookup)
+                                             build_curriculum_items, content_lookup, document_size_floor)
 from coursemill.plans.ingest import latest_snapshot, write_snapshot
 from coursemill.sources import api as API
 
@@ -35,6 +35,13 @@ def api_tables(t) -> dict:
 
 def api_course_docs(tables: dict) -> DataFrame:
     """One nested document per API course (``package_id`` holds the course id)."""
+    headers, modules, items, packages = api_course_parts(tables)
+    return assemble_course_docs(headers, modules, items, packages=packages)
+
+
+def api_course_parts(tables: dict):
+    """Flat parts of the API course documents: ``(headers, modules, items, packages)``,
+    keyed by ``package_id`` (the course id as text)."""
     cid = F.col("course_id").cast("string").alias("package_id")
     mods = tables["modules"].select(cid, F.col("id").alias("module_id"), F.col("name").alias("title"),
                                     "position")
@@ -76,7 +83,7 @@ def api_course_docs(tables: dict) -> DataFrame:
                               F.lit(None).cast("string").alias("author_id"),
                               F.lit(None).cast("timestamp").alias("landed_at"))
     headers = build_course_records(courses, packages)
-    return assemble_course_docs(headers, modules, items, packages=packages)
+    return headers, modules, items, packages
 
 
 def ingest_api_courses(t, target: DataFrame, workspace: str) -> DataFrame:
@@ -85,19 +92,24 @@ def ingest_api_courses(t, target: DataFrame, workspace: str) -> DataFrame:
     tables = api_tables(t)
     for name in ("questions", "answers", "pages", "assignments", "quizzes"):
         tables[name].write.mode("overwrite").parquet(f"{workspace}/source/{name}")
-    docs = api_course_docs(tables)
+    headers, modules, items, packages = api_course_parts(tables)
+    # counts come from the flat tables; only courses under the store's limit are nested
+    floor = document_size_floor(items).filter(F.col("bytes") > CH.DOC_SIZE_LIMIT)
+    docs = assemble_course_docs(headers.join(floor, "package_id", "left_anti"), modules,
+                                items.join(floor, "package_id", "left_anti"), packages=packages)
     docs.write.mode("overwrite").parquet(f"{workspace}/documents")
     docs = spark.read.parquet(f"{workspace}/documents")
     current = latest_snapshot(spark, f"{workspace}/course_docs")
     base = spark.read.parquet(current) if current else target
     incoming = docs.join(CH.guard_document_size(docs).filter("accepted").select("_id"), "_id", "left_semi")
     write_snapshot(CH.upsert_courses(base, incoming.drop("package_id")), f"{workspace}/course_docs")
-    n_quiz = F.aggregate("curriculum", F.lit(0),
-                         lambda acc, m: acc + F.size(F.filter(m["items"], lambda i: i["type"] == "Quiz")))
-    n_items = F.aggregate("curriculum", F.lit(0), lambda acc, m: acc + F.size(m["items"]))
-    return docs.select(F.col("package_id").cast("bigint").alias("course_id"), "slug",
-                       F.size("curriculum").cast("bigint").alias("modules"), n_items.cast("bigint").alias("items"),
-                       n_quiz.cast("bigint").alias("quizzes"))
+    n_mods = modules.groupBy("package_id").agg(F.count(F.lit(1)).alias("modules"))
+    n_items = items.groupBy("package_id").agg(F.count(F.lit(1)).alias("items"),
+                                               F.count_if(F.col("type") == "Quiz").alias("quizzes"))
+    return (headers.select("package_id", "slug")
+            .join(n_mods, "package_id", "left").join(n_items, "package_id", "left")
+            .select(F.col("package_id").cast("bigint").alias("course_id"), "slug",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("modules", "items", "quizzes")]))
 
 
 __all__ = ["api_tables", "api_course_docs", "ingest_api_courses", "ZERO_ID"]

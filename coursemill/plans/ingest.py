@@ -26,6 +26,7 @@ from coursemill.operators import assets as AS
 from coursemill.operators import catalog as CA
 from coursemill.operators import checks as CH
 from coursemill.operators import manifest as MA
+from coursemill.operators.curriculum import course_doc_id, document_size_floor
 from coursemill.operators.issues import ISSUE_COLUMNS, issue, rollup_issues, union_issues
 from coursemill.session import run_token, stable_token, work_path
 from coursemill.sources import archives as AR
@@ -193,11 +194,17 @@ def _ingest_batch(sub: Corpus, full: Corpus, batch: str, ws: str, cdn: str) -> D
                        ["package_id", "module_pos", "item_pos", "url"], "left_anti"))
     atts = keep(link_atts.unionByName(file_atts), f"{batch}/stage/attachments")
     items2 = keep(items2, f"{batch}/stage/rewritten_items")
-    docs = _assemble(headers, s.modules, items2, atts, programs, gc.packages)
-    docs = docs.join(proceed, "package_id", "left_semi")
+    # courses whose text alone is over the store's limit are rejected before nesting
+    floor = document_size_floor(items2, atts).filter(F.col("bytes") > CH.DOC_SIZE_LIMIT)
+    docs = _assemble(headers, s.modules, items2.join(floor, "package_id", "left_anti"), atts, programs,
+                     gc.packages)
+    docs = docs.join(proceed, "package_id", "left_semi").join(floor, "package_id", "left_anti")
     docs.write.mode("overwrite").parquet(f"{batch}/documents")
     docs = spark.read.parquet(f"{batch}/documents")
-    guard = CH.guard_document_size(docs).join(docs.select("_id", "package_id"), "_id")
+    guard = (CH.guard_document_size(docs).join(docs.select("_id", "package_id"), "_id")
+             .unionByName(floor.join(proceed, "package_id", "left_semi")
+                          .select(course_doc_id().alias("_id"), "bytes", F.lit(False).alias("accepted"),
+                                  "package_id")))
     accepted = docs.join(guard.filter("accepted").select("_id"), "_id", "left_semi")
 
     # 6. upsert into a new snapshot of the stored documents, then audit what was written.

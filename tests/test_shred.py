@@ -184,3 +184,15 @@ def test_slide_deck(spark):
     page = c.shredded.deck_pages.collect()[0]["body"]
     assert "<ul><li>x &lt; y</li><li>z</li></ul>" in page and 'id="slide-2"' in page
     assert any(r["error_type"] == "PPTX_PARSE_ERROR" for r in c.shredded.issues.collect())
+
+
+def test_size_floor_never_exceeds_the_document(corpus):
+    from coursemill.operators.checks import guard_document_size
+    from coursemill.operators.curriculum import document_size_floor
+    s = corpus.shredded
+    docs = s.course_docs()
+    floor = {r["package_id"]: r["bytes"] for r in document_size_floor(s.curriculum_items).collect()}
+    sized = guard_document_size(docs).join(docs.select("_id", "package_id"), "_id").collect()
+    assert floor and sized
+    for r in sized:
+        assert floor.get(r["package_id"], 0) <= r["bytes"]
