@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from coursemill.operators import checks as CH
 from coursemill.operators.curriculum import (ZERO_ID, assemble_course_docs, build_course_records,
                                              build_curriculum_items, content_lookup, document_size_floor)
+from coursemill.operators.ordering import number_within
 from coursemill.plans.ingest import latest_snapshot, write_snapshot
 from coursemill.sources import api as API
 
@@ -45,8 +46,9 @@ def api_course_parts(tables: dict):
     cid = F.col("course_id").cast("string").alias("package_id")
     mods = tables["modules"].select(cid, F.col("id").alias("module_id"), F.col("name").alias("title"),
                                     "position")
-    w = Window.partitionBy("package_id").orderBy(F.col("position").asc_nulls_last(), "module_id")
-    modules = mods.withColumn("module_pos", (F.row_number().over(w) - 1).cast("int")) \
+    # one course may hold a large share of all modules: number them in slices
+    modules = number_within(mods, ["package_id"], [F.col("position").asc_nulls_last(), F.col("module_id")],
+                            "module_pos") \
         .select("package_id", "module_pos", F.col("module_id").cast("string").alias("module_id"), "title")
     pos = modules.select("package_id", F.col("module_id"), "module_pos")
     outline = tables["outline"].select(
