@@ -58,7 +58,7 @@ class Corpus:
         sub.__dict__["packages"] = packages
         sub.__dict__["package_files"] = corpus.package_files.join(ids, "package_id", "left_semi")
         # stages the parent already wrote are filtered, not parsed again
-        for name in ("manifests", "files"):
+        for name in ("manifests", "files", "roots", "graded"):
             if name in corpus.__dict__:
                 sub.__dict__[name] = corpus.__dict__[name].join(ids, "package_id", "left_semi")
         return sub
@@ -100,12 +100,14 @@ class Corpus:
     @cached_property
     def roots(self) -> DataFrame:
         from coursemill.sources.archives import locate_package_roots
-        return locate_package_roots(self.package_files)
+        from coursemill.session import materialize
+        return materialize(locate_package_roots(self.package_files))
 
     @cached_property
     def graded(self) -> DataFrame:
         from coursemill.operators.files import grade_assets
-        return grade_assets(self.package_files, self.roots)
+        from coursemill.session import materialize
+        return materialize(grade_assets(self.package_files, self.roots))
 
     @cached_property
     def manifests(self) -> DataFrame:
