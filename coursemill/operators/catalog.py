@@ -154,3 +154,17 @@ SELECT course_id, reason IS NULL AS ok,
        reason
 FROM r
 """
+
+PROGRAMS_SQL = """
+WITH e AS (
+  SELECT university_id, program_name AS title, min(program_id) AS program_id
+  FROM course_catalog
+  WHERE university_id IS NOT NULL AND university_id <> '' AND program_id IS NOT NULL AND program_id <> ''
+  GROUP BY university_id, program_name),
+r AS (SELECT DISTINCT university_id, coalesce(program_name, 'Default Program') AS title
+      FROM packages WHERE university_id IS NOT NULL)
+SELECT r.university_id, r.title,
+       coalesce(e.program_id, substr(sha256(r.university_id || '|' || r.title), 1, 24)) AS program_id,
+       e.program_id IS NULL AS created, 'active' AS status
+FROM r LEFT JOIN e USING (university_id, title)
+"""

@@ -330,3 +330,55 @@ SELECT u._id, u.url, u.name,
 FROM u LEFT JOIN s ON starts_with(u.url, '{DEFAULT_CDN}') AND s.object_key = substr(u.url, {len(DEFAULT_CDN) + 1})
 WHERE u.rn = 1
 """
+
+# Whitespace as Python's str.strip() sees it (Unicode White_Space plus the
+# information separators \x1c-\x1f), for DuckDB's regular expressions.
+_BLANK_SQL = ("'[\\t\\n\\x0b\\f\\r \\x1c-\\x1f\\x85\\xa0\\x{1680}\\x{2000}-\\x{200a}"
+              "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]*'")
+
+ITEM_CHECKS_SQL = f"""
+WITH m AS (SELECT _id, unnest(curriculum) AS md, generate_subscripts(curriculum, 1) AS mi FROM course_docs),
+i AS (SELECT _id, mi, unnest(md.items) AS it, generate_subscripts(md.items, 1) AS ii FROM m),
+r AS (
+  SELECT _id, (mi - 1)::INTEGER AS module_pos, (ii - 1)::INTEGER AS item_pos, it.type AS type,
+         CASE WHEN contains(lower(it.title), 'respondus') OR contains(lower(it.title), 'lockdown')
+                   OR contains(lower(it.title), 'proctored') OR contains(lower(it.title), 'ldb') THEN 'proctoring'
+              WHEN regexp_matches(lower(it.title), '\\.(ipynb|csv|zip|txt|rb|py|js|json)$')
+                   AND coalesce(len(it.attachments), 0) > 0 THEN 'download'
+              WHEN regexp_full_match(coalesce(it.content, ''), {_BLANK_SQL})
+                   AND coalesce(len(it.attachments), 0) = 0 THEN 'no_content'
+              WHEN it.type = 'Quiz' AND it.quizConfig IS NULL THEN 'no_quiz_config'
+              ELSE 'ok' END AS rule
+  FROM i)
+SELECT _id, module_pos, item_pos, type,
+       CASE WHEN rule IN ('proctoring', 'no_content', 'no_quiz_config') THEN 'WARN' ELSE 'PASS' END AS status, rule
+FROM r
+"""
+
+COURSE_AUDIT_SQL = f"""
+WITH r AS (
+  SELECT _id, status FROM ({REQUIRED_FIELDS_SQL})
+  UNION ALL SELECT _id, status FROM ({ITEM_CHECKS_SQL})
+  UNION ALL SELECT _id, status FROM ({METADATA_CHECKS_SQL})
+  UNION ALL SELECT _id, status FROM ({STORED_ASSETS_SQL})),
+c AS (
+  SELECT _id, count(*) FILTER (WHERE status = 'FAIL') AS fails, count(*) FILTER (WHERE status = 'WARN') AS warns,
+         count(*) FILTER (WHERE status = 'RETRY') AS retries, count(*) FILTER (WHERE status = 'PASS') AS passes,
+         count(*) FILTER (WHERE status = 'SKIP') AS skips
+  FROM r GROUP BY _id)
+SELECT d._id,
+       CASE WHEN coalesce(c.fails, 0) > 0 THEN 'FAIL'
+            WHEN coalesce(c.warns, 0) > 0 OR coalesce(c.retries, 0) > 0 THEN 'WARN' ELSE 'PASS' END AS verdict,
+       coalesce(c.fails, 0) AS fails, coalesce(c.warns, 0) AS warns, coalesce(c.retries, 0) AS retries,
+       coalesce(c.passes, 0) AS passes, coalesce(c.skips, 0) AS skips,
+       coalesce(len(d.curriculum), 0)::BIGINT AS modules,
+       coalesce(list_sum(list_transform(d.curriculum, lambda m: coalesce(len(m.items), 0))), 0)::BIGINT AS items
+FROM course_docs d LEFT JOIN c USING (_id)
+"""
+
+COURSE_VERDICTS_SQL = f"""
+SELECT _id, verdict,
+       CASE verdict WHEN 'FAIL' THEN 'failed' WHEN 'WARN' THEN 'warned' ELSE 'clean' END AS reason,
+       fails, warns, retries
+FROM ({COURSE_AUDIT_SQL})
+"""

@@ -23,6 +23,10 @@ CASES = {
     "check_required_fields": checks.REQUIRED_FIELDS_SQL,
     "check_metadata": checks.METADATA_CHECKS_SQL,
     "verify_stored_assets": checks.STORED_ASSETS_SQL,
+    "check_items": checks.ITEM_CHECKS_SQL,
+    "audit_courses": checks.COURSE_AUDIT_SQL,
+    "course_verdicts": checks.COURSE_VERDICTS_SQL,
+    "resolve_programs": catalog.PROGRAMS_SQL,
     "explode_archives": archives.EXPLODE_ARCHIVES_SQL,
     "scan_package_files": archives.SCAN_PACKAGE_FILES_SQL,
     "locate_package_roots": archives.PACKAGE_ROOTS_SQL,
