@@ -382,3 +382,33 @@ SELECT _id, verdict,
        fails, warns, retries
 FROM ({COURSE_AUDIT_SQL})
 """
+
+MAPPING_COVERAGE_SQL = f"""
+WITH g AS (
+  SELECT _id, CASE WHEN type IN ('Lesson', 'Quiz', 'Assignment') THEN type ELSE 'Other' END AS grp, status
+  FROM ({ITEM_CHECKS_SQL})),
+per AS (
+  SELECT _id, grp AS "group", count(*) FILTER (WHERE status = 'PASS') AS passed,
+         count(*) FILTER (WHERE status <> 'PASS') AS other
+  FROM g GROUP BY _id, grp),
+whole AS (
+  SELECT d._id, 'ALL' AS "group", count(g.status) FILTER (WHERE g.status = 'PASS') AS passed,
+         count(g.status) FILTER (WHERE g.status <> 'PASS') AS other
+  FROM course_docs d LEFT JOIN g USING (_id) GROUP BY d._id)
+SELECT _id, "group", passed, other,
+       CASE WHEN passed + other > 0 THEN round_even(passed / (passed + other) * 100.0, 0)::INTEGER ELSE 0 END AS pct
+FROM (SELECT * FROM per UNION ALL SELECT * FROM whole)
+"""
+
+# ``upsert_courses`` with the stored documents merged into themselves.
+SELF_UPSERT_SQL = """
+WITH k AS (
+  SELECT *, CASE WHEN slug IS NULL OR slug = '' THEN '#' || _id
+                 ELSE coalesce(university, chr(0)) || chr(1) || slug END AS _k
+  FROM course_docs),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY _k ORDER BY _id DESC) AS rn FROM k) WHERE rn = 1),
+t AS (SELECT _k, min(_id) AS tid FROM k GROUP BY _k)
+SELECT coalesce(t.tid, w._id) AS _id, w.university, w.slug, w.title FROM w LEFT JOIN t USING (_k)
+UNION ALL
+SELECT _id, university, slug, title FROM k WHERE _k NOT IN (SELECT _k FROM w)
+"""

@@ -26,6 +26,8 @@ CASES = {
     "check_items": checks.ITEM_CHECKS_SQL,
     "audit_courses": checks.COURSE_AUDIT_SQL,
     "course_verdicts": checks.COURSE_VERDICTS_SQL,
+    "mapping_coverage": checks.MAPPING_COVERAGE_SQL,
+    "upsert_courses": checks.SELF_UPSERT_SQL,
     "resolve_programs": catalog.PROGRAMS_SQL,
     "explode_archives": archives.EXPLODE_ARCHIVES_SQL,
     "scan_package_files": archives.SCAN_PACKAGE_FILES_SQL,
