@@ -412,3 +412,36 @@ SELECT coalesce(t.tid, w._id) AS _id, w.university, w.slug, w.title FROM w LEFT
 UNION ALL
 SELECT _id, university, slug, title FROM k WHERE _k NOT IN (SELECT _k FROM w)
 """
+
+
+def _week_label_sql(col: str) -> str:
+    """DuckDB expression for ``week_label`` (months by number, then spaced dashes)."""
+    from coursemill.functions.text import MONTHS
+    ws = _BLANK_SQL[1:-2]  # the whitespace class without the trailing '*'
+    out = col
+    for i, mon in enumerate(MONTHS, start=1):
+        out = f"regexp_replace({out}, '\\(({i})/(\\d{{1,2}})\\)', '— {mon} \\2', 'g')"
+    out = f"regexp_replace({out}, '\\((\\d{{1,2}})/(\\d{{1,2}})\\)', '— \\1 \\2', 'g')"
+    out = f"regexp_replace({out}, '{ws}*-{ws}*', ' — ', 'g')"
+    return f"regexp_replace({out}, '^{ws}+|{ws}+$', '', 'g')"
+
+
+MODULE_LABELS_SQL = f"""
+WITH t AS (
+  SELECT name AS title FROM api_modules
+  UNION SELECT md.title FROM (SELECT unnest(curriculum) AS md FROM course_docs))
+SELECT title, {_week_label_sql("title")} AS label FROM t WHERE title IS NOT NULL
+"""
+
+MODULE_STATUS_SQL = f"""
+WITH m AS (SELECT _id, unnest(curriculum) AS md, generate_subscripts(curriculum, 1) AS mi FROM course_docs),
+c AS (
+  SELECT _id, module_pos, count(*) FILTER (WHERE status = 'FAIL') AS f, count(*) FILTER (WHERE status = 'WARN') AS w
+  FROM ({ITEM_CHECKS_SQL}) GROUP BY _id, module_pos)
+SELECT m._id, (m.mi - 1)::INTEGER AS module_pos, m.md.title AS title,
+       coalesce(len(m.md.items), 0)::BIGINT AS items,
+       CASE WHEN coalesce(c.f, 0) > 0 THEN 'FAIL'
+            WHEN coalesce(c.w, 0) > 0 OR coalesce(len(m.md.items), 0) = 0 THEN 'WARN' ELSE 'PASS' END AS status,
+       {_week_label_sql("m.md.title")} AS label
+FROM m LEFT JOIN c ON c._id = m._id AND c.module_pos = m.mi - 1
+"""

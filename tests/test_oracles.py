@@ -27,6 +27,8 @@ CASES = {
     "audit_courses": checks.COURSE_AUDIT_SQL,
     "course_verdicts": checks.COURSE_VERDICTS_SQL,
     "mapping_coverage": checks.MAPPING_COVERAGE_SQL,
+    "label_modules": checks.MODULE_LABELS_SQL,
+    "rollup_module_status": checks.MODULE_STATUS_SQL,
     "upsert_courses": checks.SELF_UPSERT_SQL,
     "resolve_programs": catalog.PROGRAMS_SQL,
     "explode_archives": archives.EXPLODE_ARCHIVES_SQL,
