@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PROJECT_TABLES = (
     "packages", "package_files", "api_courses", "api_modules", "api_wiki_pages",
@@ -40,6 +41,26 @@ def read_stream(spark: SparkSession, path: str, schema, options: dict | None = N
     return reader.parquet(path)
 
 
+# Most package ids broadcast to every task to restrict a table (16-character ids:
+# about 40 MB in memory per executor at the limit).
+BROADCAST_IDS = 1_000_000
+
+
+def restrict_to(all_ids: DataFrame, kept_ids: DataFrame):
+    """A function that keeps the rows of a table whose ``package_id`` is in
+    ``kept_ids`` (a subset of ``all_ids``), choosing the cheapest exact way."""
+    kept_ids = kept_ids.distinct()
+    n_all, n_kept = all_ids.count(), kept_ids.count()
+    if n_kept == n_all:
+        return lambda df: df
+    dropped = all_ids.join(kept_ids, "package_id", "left_anti")
+    if n_kept <= BROADCAST_IDS and n_kept <= n_all - n_kept:
+        return lambda df: df.join(F.broadcast(kept_ids), "package_id", "left_semi")
+    if n_all - n_kept <= BROADCAST_IDS:
+        return lambda df: df.join(F.broadcast(dropped), "package_id", "left_anti")
+    return lambda df: df.join(kept_ids, "package_id", "left_semi")
+
+
 class Corpus:
     """Lazily loaded source tables and shared derived stages of one corpus."""
 
@@ -52,15 +73,22 @@ class Corpus:
 
     @classmethod
     def restricted(cls, corpus: "Corpus", packages: DataFrame) -> "Corpus":
-        """The same corpus limited to the given packages and their members."""
+        """The same corpus limited to the given packages and their members.
+
+        ``package_files`` carries the member bytes, so it is never shuffled to
+        apply the restriction: nothing is joined when every package is kept, and
+        otherwise the smaller of the kept and the dropped id sets is broadcast
+        once its count shows it fits (``BROADCAST_IDS``). Only beyond that does a
+        plain join run.
+        """
         sub = cls(corpus.spark, corpus.base)
-        ids = packages.select("package_id")
         sub.__dict__["packages"] = packages
-        sub.__dict__["package_files"] = corpus.package_files.join(ids, "package_id", "left_semi")
+        keep = restrict_to(corpus.packages.select("package_id"), packages.select("package_id"))
+        sub.__dict__["package_files"] = keep(corpus.package_files)
         # stages the parent already wrote are filtered, not parsed again
         for name in ("manifests", "files", "roots", "graded"):
             if name in corpus.__dict__:
-                sub.__dict__[name] = corpus.__dict__[name].join(ids, "package_id", "left_semi")
+                sub.__dict__[name] = keep(corpus.__dict__[name])
         return sub
 
     # -- landed tables -------------------------------------------------------
