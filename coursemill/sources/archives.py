@@ -61,12 +61,17 @@ def member_contents(package_files: DataFrame, path_filter=None) -> DataFrame:
     """Rebased members with their bytes, limited to ``path_filter`` (a Column on
     the *listed* path) before any shuffle. A member listed twice appears once.
 
-    Returns ``package_id, rel_path, listed_path, size_bytes, content``.
+    Returns ``package_id, rel_path, listed_path, size_bytes, content``. The
+    de-duplication hashes on (package, path), which also spreads the members of
+    one very large package over many parsing tasks.
     """
     members = package_files.filter(~F.col("is_dir") & F.col("content").isNotNull())
     if path_filter is not None:
         members = members.filter(path_filter)
-    wrappers = archive_wrappers(package_files.select("package_id", "rel_path"))
+    # only wrapped packages (a few percent) are joined, so the side joined to the
+    # rows carrying bytes stays small and adaptive execution broadcasts it
+    wrappers = (archive_wrappers(package_files.select("package_id", "rel_path"))
+                .filter(F.col("wrapper").isNotNull()))
     rebased = (members.select("package_id", "rel_path", "size_bytes", "content")
                .join(wrappers, "package_id", "left")
                .select("package_id", _rebase().alias("rel_path"),
