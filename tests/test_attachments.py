@@ -1,4 +1,4 @@
-"""Manifest files attached to items, checked against a pairwise reference.
+"""Manifest files attached to items, checked against an all-pairs answer.
 
 The job never pairs every resource of a package with every item; this test
 builds small packages where every tier fires (ids, exact title keys, keys
@@ -53,7 +53,7 @@ def _expected(resources, files, items):
     return out
 
 
-def test_tiers_match_pairwise_reference(spark):
+def test_tiers_match_all_pairs_answer(spark):
     rnd = random.Random(7)
     resources, files, items = [], [], []
     for p in range(4):
