@@ -50,7 +50,9 @@ def restrict_to(all_ids: DataFrame, kept_ids: DataFrame):
     """A function that keeps the rows of a table whose ``package_id`` is in
     ``kept_ids`` (a subset of ``all_ids``), choosing the cheapest exact way."""
     kept_ids = kept_ids.distinct()
-    n_all, n_kept = all_ids.count(), kept_ids.count()
+    sizes = (all_ids.join(kept_ids.withColumn("_kept", F.lit(True)), "package_id", "left")
+             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_kept").isNotNull()).alias("k")).first())
+    n_all, n_kept = sizes["n"], sizes["k"]
     if n_kept == n_all:
         return lambda df: df
     dropped = all_ids.join(kept_ids, "package_id", "left_anti")
