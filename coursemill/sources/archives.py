@@ -256,3 +256,52 @@ p AS (SELECT DISTINCT package_id FROM package_files)
 SELECT p.package_id, coalesce(b.root, '') AS root, coalesce(b.root, '') <> '' AS nested
 FROM p LEFT JOIN b ON b.package_id = p.package_id AND b.rn = 1
 """
+
+SCREEN_ARCHIVES_SQL = """
+WITH s AS (
+  SELECT package_id, count(DISTINCT rel_path) AS entries,
+         min(rel_path) FILTER (WHERE starts_with(rel_path, '/') OR starts_with(rel_path, '\\')
+                                     OR contains(rel_path, '..')) AS bad
+  FROM package_files GROUP BY package_id),
+r AS (
+  SELECT p.package_id, s.bad,
+         CASE WHEN s.entries IS NULL AND coalesce(p.size_bytes, 0) = 0 THEN 'missing'
+              WHEN p.size_bytes > 2147483648 THEN 'too_large'
+              WHEN s.entries IS NULL THEN 'corrupt'
+              WHEN s.entries > 20000 THEN 'too_many_entries'
+              WHEN s.bad IS NOT NULL THEN 'unsafe_path' END AS reason
+  FROM packages p LEFT JOIN s USING (package_id))
+SELECT package_id, reason IS NULL AS is_valid, reason, CASE WHEN reason = 'unsafe_path' THEN bad END AS bad_name
+FROM r
+"""
+
+DETECT_FORMATS_SQL = f"""
+WITH f AS ({EXPLODE_ARCHIVES_SQL}),
+g AS (
+  SELECT package_id, bool_or(rel_path = 'imsmanifest.xml') AS m,
+         bool_or(rel_path IN ('course_export.json', 'modules/module_meta.xml')) AS n
+  FROM f GROUP BY package_id)
+SELECT p.package_id,
+       CASE WHEN coalesce(g.m, false) THEN 'imscc' WHEN coalesce(g.n, false) THEN 'native_export'
+            ELSE 'unknown' END AS format
+FROM packages p LEFT JOIN g USING (package_id)
+"""
+
+STANDARDIZE_PACKAGES_SQL = """
+WITH sh AS (
+  SELECT package_id, min(split_part(rel_path, '/', 1)) || '/' AS wrapper
+  FROM package_files GROUP BY package_id
+  HAVING NOT bool_or(NOT is_dir AND rel_path = 'imsmanifest.xml') AND bool_and(contains(rel_path, '/'))
+     AND min(split_part(rel_path, '/', 1)) = max(split_part(rel_path, '/', 1))),
+l AS (
+  SELECT f.package_id, substr(f.rel_path, length(sh.wrapper) + 1) AS rel_path, f.size_bytes
+  FROM package_files f JOIN sh USING (package_id)),
+fx AS (
+  SELECT package_id, lower(regexp_extract(regexp_extract(uri, '[^/]*$'), '^([^_ .]*)', 1)) || '_fixed.zip'
+         AS fixed_name
+  FROM packages)
+SELECT l.package_id, l.rel_path, max(l.size_bytes) AS size_bytes, fx.fixed_name
+FROM l LEFT JOIN fx USING (package_id)
+WHERE l.rel_path <> ''
+GROUP BY l.package_id, l.rel_path, fx.fixed_name
+"""

@@ -34,6 +34,9 @@ CASES = {
     "explode_archives": archives.EXPLODE_ARCHIVES_SQL,
     "scan_package_files": archives.SCAN_PACKAGE_FILES_SQL,
     "locate_package_roots": archives.PACKAGE_ROOTS_SQL,
+    "screen_archives": archives.SCREEN_ARCHIVES_SQL,
+    "detect_formats": archives.DETECT_FORMATS_SQL,
+    "standardize_packages": archives.STANDARDIZE_PACKAGES_SQL,
     "grade_assets": files.GRADE_ASSETS_SQL,
     "asset_audit": files.ASSET_AUDIT_SQL,
     "asset_breakdown": files.ASSET_BREAKDOWN_SQL,
