@@ -64,6 +64,12 @@ def title_key(col) -> Column:
     return F.regexp_replace(F.lower(_c(col)), rf"[^{WORD}]", "")
 
 
+# The same whitespace as ``WS`` (Unicode White_Space plus \x1c-\x1f), written as a
+# character class for DuckDB's regular expressions in the SQL statements.
+WS_SQL_CLASS = ("\\t\\n\\x0b\\f\\r \\x1c-\\x1f\\x85\\xa0\\x{1680}\\x{2000}-\\x{200a}"
+                "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}")
+
+
 def slugify(col) -> Column:
     """URL slug: lower-case, drop punctuation, runs of whitespace or hyphens to one hyphen."""
     kept = F.regexp_replace(F.lower(_c(col)), rf"(?U)[^{WORD}\s\x1c-\x1f\-]", "")

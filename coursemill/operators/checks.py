@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemill.functions.markup import link_table_udf
-from coursemill.functions.text import blank, pct_half_even, py_strip, week_label
+from coursemill.functions.text import WS_SQL_CLASS, blank, pct_half_even, py_strip, week_label
 from coursemill.functions.vocab import DOWNLOAD_EXTS, PROCTORING_WORDS, UPLOADABLE_EXTS
 from coursemill.operators.issues import issue
 
@@ -331,10 +331,8 @@ FROM u LEFT JOIN s ON starts_with(u.url, '{DEFAULT_CDN}') AND s.object_key = sub
 WHERE u.rn = 1
 """
 
-# Whitespace as Python's str.strip() sees it (Unicode White_Space plus the
-# information separators \x1c-\x1f), for DuckDB's regular expressions.
-_BLANK_SQL = ("'[\\t\\n\\x0b\\f\\r \\x1c-\\x1f\\x85\\xa0\\x{1680}\\x{2000}-\\x{200a}"
-              "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]*'")
+# Blank text: only whitespace as Python's str.strip() sees it.
+_BLANK_SQL = f"'[{WS_SQL_CLASS}]*'"
 
 ITEM_CHECKS_SQL = f"""
 WITH m AS (SELECT _id, unnest(curriculum) AS md, generate_subscripts(curriculum, 1) AS mi FROM course_docs),

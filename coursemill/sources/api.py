@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coursemill.functions.markup import (clean_udf, escape_udf, link_table_udf, plain_text_udf,
                                          sanitize_udf)
-from coursemill.functions.text import course_code, department, slugify
+from coursemill.functions.text import DEPARTMENTS, WS_SQL_CLASS, course_code, department, slugify
 from coursemill.functions.vocab import QUESTION_LABELS, QUESTION_TYPES, lookup
 
 ISO_Z = "yyyy-MM-dd'T'HH:mm:ss'Z'"
@@ -292,3 +292,25 @@ SELECT DISTINCT course_id, quiz_id, id, question_type,
 FROM api_questions
 WHERE question_type IS NOT NULL AND question_type <> 'text_only_question'
 """
+
+_DEPARTMENTS_SQL = ", ".join(f"'{k}': '{v}'" for k, v in DEPARTMENTS.items())
+# Python lower-cases a capital sigma that ends a word to the final form.
+_FINAL_SIGMA_SQL = "regexp_replace(title, '(\\p{L})Σ(\\P{L}|$)', '\\1ς\\2', 'g')"
+_TRIMMED_SQL = f"regexp_replace(title, '^[{WS_SQL_CLASS}]+|[{WS_SQL_CLASS}]+$', '', 'g')"
+
+COURSE_KEYS_SQL = f"""
+WITH t AS (SELECT name AS title FROM api_courses UNION SELECT title FROM course_docs),
+k AS (
+  SELECT title,
+         regexp_replace(regexp_replace(regexp_replace(lower({_FINAL_SIGMA_SQL}),
+                                                             '[^\\p{{L}}\\p{{N}}_{WS_SQL_CLASS}\\-]', '', 'g'),
+                                       '[{WS_SQL_CLASS}\\-]+', '-', 'g'), '^-+|-+$', '', 'g') AS slug,
+         regexp_extract({_TRIMMED_SQL}, '^([A-Za-z]{{2,6}}[{WS_SQL_CLASS}\\-]\\d{{3,4}})', 1) AS m,
+         upper(regexp_extract({_TRIMMED_SQL}, '^([A-Za-z]{{2,6}})', 1)) AS prefix
+  FROM t WHERE title IS NOT NULL)
+SELECT title, slug,
+       CASE WHEN m <> '' THEN upper(replace(m, ' ', '-')) ELSE 'IMPORTED' END AS code,
+       CASE WHEN prefix = '' THEN 'Imported'
+            ELSE coalesce(map_extract_value(MAP {{{_DEPARTMENTS_SQL}}}, prefix), prefix) END AS department
+FROM k
+"""

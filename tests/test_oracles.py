@@ -52,6 +52,7 @@ CASES = {
     "normalize_api_questions": api.API_QUESTIONS_SQL,
     "normalize_api_answers": api.API_ANSWERS_SQL,
     "map_vocabularies": api.QUESTION_LABELS_SQL,
+    "derive_catalog_keys": api.COURSE_KEYS_SQL,
 }
 
 
