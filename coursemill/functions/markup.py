@@ -952,8 +952,3 @@ def sanitize(doc):
 @F.pandas_udf(T.StringType())
 def sanitize_udf(doc: pd.Series) -> pd.Series:
     return pd.Series([sanitize(d) for d in doc], dtype=object)
-
-
-@F.pandas_udf(T.StringType())
-def escape_udf(text: pd.Series) -> pd.Series:
-    return pd.Series([None if t is None else _html.escape(t, quote=True) for t in text], dtype=object)

@@ -70,6 +70,14 @@ WS_SQL_CLASS = ("\\t\\n\\x0b\\f\\r \\x1c-\\x1f\\x85\\xa0\\x{1680}\\x{2000}-\\x{2
                 "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}")
 
 
+def html_escape(col) -> Column:
+    """``& < > " '`` as character references, like Python's ``html.escape(quote=True)``."""
+    out = _c(col)
+    for ch, ref in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;")):
+        out = F.replace(out, F.lit(ch), F.lit(ref))
+    return out
+
+
 def slugify(col) -> Column:
     """URL slug: lower-case, drop punctuation, runs of whitespace or hyphens to one hyphen."""
     kept = F.regexp_replace(F.lower(_c(col)), rf"(?U)[^{WORD}\s\x1c-\x1f\-]", "")

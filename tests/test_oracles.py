@@ -53,6 +53,7 @@ CASES = {
     "normalize_api_answers": api.API_ANSWERS_SQL,
     "map_vocabularies": api.QUESTION_LABELS_SQL,
     "derive_catalog_keys": api.COURSE_KEYS_SQL,
+    "export_standalone_pages": api.STANDALONE_PAGES_SQL,
 }
 
 
