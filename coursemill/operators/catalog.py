@@ -14,15 +14,19 @@ DEFAULT_PROGRAM = "Default Program"
 
 
 def current_job_status(job_events: DataFrame) -> DataFrame:
-    """Current state of each task from its events in seq order (arrival order ignored)."""
-    ev = job_events.distinct()
-    return ev.groupBy("task_id").agg(
+    """Current state of each task from its events in seq order (arrival order ignored).
+
+    A re-delivered event is a copy of its first delivery (same seq), so every
+    figure but the event count is unchanged by repeats, and the count is of
+    distinct seq: the log is never de-duplicated row by row.
+    """
+    return job_events.groupBy("task_id").agg(
         F.max_by("status", "seq").alias("status"),
         F.max(F.when(F.col("progress").isNotNull(), F.struct("seq", "progress")))["progress"].alias("progress"),
         F.max_by("message", "seq").alias("last_message"),
         F.min("ts").alias("started_at"),
         F.max(F.when(F.col("status") == "completed", F.struct("seq", "ts")))["ts"].alias("completed_at"),
-        F.count(F.lit(1)).alias("events"))
+        F.count_distinct("seq").alias("events"))
 
 
 def scale_stage_progress(p) -> F.Column:
