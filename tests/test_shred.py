@@ -196,3 +196,26 @@ def test_size_floor_never_exceeds_the_document(corpus):
     assert floor and sized
     for r in sized:
         assert floor.get(r["package_id"], 0) <= r["bytes"]
+
+
+def test_oversized_course_is_rejected_before_nesting(spark, monkeypatch, tmp_path):
+    from coursemill.operators import checks as CH
+    from coursemill.plans.ingest import ingest_packages
+    pf = package_files(spark, members("big"))
+    base = FrameCorpus(spark, packages=packages(spark, ["big"]), package_files=pf)
+    docs = base.shredded.course_docs().drop("package_id").limit(0)
+    corpus = FrameCorpus(
+        spark, packages=packages(spark, ["big"]), package_files=pf, course_docs=docs,
+        course_catalog=spark.createDataFrame([], "course_id string, university_id string, program_id string, "
+                                                 "program_name string, course_code string, title string, "
+                                                 "author_id string"),
+        store_listing=spark.createDataFrame([], "object_key string, size_bytes bigint, "
+                                                "last_modified timestamp, etag string"))
+    monkeypatch.setattr(CH, "DOC_SIZE_LIMIT", 10)  # any real course is larger than 10 bytes
+    ws = str(tmp_path / "ws")
+    out = ingest_packages(corpus, workspace=ws).collect()
+    assert [(r["package_id"], r["status"], r["slug"]) for r in out] == [("big", "failure", None)]
+    batch = [p for p in (tmp_path / "ws" / "batches").iterdir()][0]
+    assert spark.read.parquet(str(batch / "documents")).count() == 0
+    issues = spark.read.parquet(str(batch / "issues")).filter("error_type = 'DOCUMENT_TOO_LARGE'").collect()
+    assert len(issues) == 1
