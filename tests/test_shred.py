@@ -219,3 +219,31 @@ def test_oversized_course_is_rejected_before_nesting(spark, monkeypatch, tmp_pat
     assert spark.read.parquet(str(batch / "documents")).count() == 0
     issues = spark.read.parquet(str(batch / "issues")).filter("error_type = 'DOCUMENT_TOO_LARGE'").collect()
     assert len(issues) == 1
+
+
+def test_rerun_changes_nothing(spark, tmp_path):
+    from coursemill.plans.ingest import ingest_packages, latest_snapshot
+    pf = package_files(spark, members("p1") + members("p2"))
+    pk = packages(spark, ["p1", "p2"], p2={"program_name": "Arts", "university_id": "c" * 24})
+    base = FrameCorpus(spark, packages=pk, package_files=pf)
+    docs = base.shredded.course_docs().drop("package_id").limit(0)
+    corpus = FrameCorpus(
+        spark, packages=pk, package_files=pf, course_docs=docs,
+        course_catalog=spark.createDataFrame([], "course_id string, university_id string, program_id string, "
+                                                 "program_name string, course_code string, title string, "
+                                                 "author_id string"),
+        store_listing=spark.createDataFrame([], "object_key string, size_bytes bigint, "
+                                                "last_modified timestamp, etag string"))
+    ws = str(tmp_path / "ws")
+    first = sorted(tuple(r) for r in ingest_packages(corpus, workspace=ws).collect())
+    snap1 = latest_snapshot(spark, f"{ws}/course_docs")
+    stored1 = sorted((r["_id"], r["slug"]) for r in spark.read.parquet(snap1).collect())
+    objects1 = sorted(p.name for p in (tmp_path / "ws" / "store").rglob("*") if p.is_file())
+    second = sorted(tuple(r) for r in ingest_packages(corpus, workspace=ws).collect())
+    snap2 = latest_snapshot(spark, f"{ws}/course_docs")
+    stored2 = sorted((r["_id"], r["slug"]) for r in spark.read.parquet(snap2).collect())
+    objects2 = sorted(p.name for p in (tmp_path / "ws" / "store").rglob("*") if p.is_file())
+    assert [r[0] for r in first] == ["p1", "p2"]
+    assert first == second
+    assert stored1 == stored2 and len(stored1) == 2
+    assert objects1 == objects2 and objects1
