@@ -162,8 +162,8 @@ class TextEncoder:
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         padded = np.concatenate([text, [10]]).astype(np.uint8)
         wide = np.isin(padded[:-1].astype(np.int64) << 8 | padded[1:], _WIDE_SPACE)
-        blank = _SPACE[text[ends - 1]] | wide[starts] | wide[ends - 2] | wide[ends - 3]
-        apart = ~_SPACE[text[starts]]
+        blank = _SPACE[text[ends - 1]] | wide[starts] | wide[np.maximum(ends - 2, 0)] | wide[np.maximum(ends - 3, 0)]
+        apart = ~_SPACE[text[starts]] & ~blank
         sizes = np.where(blank, 0, ends - starts)
         places = np.insert(spans(starts, sizes), (np.cumsum(sizes) - sizes)[apart], len(text))
         joined = self.tokenizer.encode_batch_fast([padded[places].tobytes().decode()], add_special_tokens=False)[0].ids
