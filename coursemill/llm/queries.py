@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coursemill.llm.mixing import mix
+from coursemill.llm.packing import pack, token_pieces
+from coursemill.llm.sharding import shard
 from coursemill.llm.token_files import token_digests
 
 
@@ -20,3 +24,21 @@ def _tokenizer() -> str:
 def encode_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place, length and checksum in the corpus's token files."""
     return token_digests(_table(spark, folder, "documents"), _tokenizer(), end_id=2)
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens."""
+    return pack(token_pieces(_table(spark, folder, "documents"), _tokenizer(), end_id=0, capacity=2048), 2048)
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix of one and a half times the corpus takes from every document."""
+    return (mix(_table(spark, folder, "documents"), weights=[3, 1, 2], share=1.5)
+            .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in 16 shards of nearly equal bytes."""
+    return shard(_table(spark, folder, "documents"), 16).select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
