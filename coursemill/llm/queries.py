@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coursemill.llm.mixing import mix
 from coursemill.llm.packing import pack, token_pieces
+from coursemill.llm.quality import score_quality
 from coursemill.llm.sharding import shard
 from coursemill.llm.token_files import token_digests
 
@@ -42,3 +43,8 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     return shard(_table(spark, folder, "documents"), 16).select(
         "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document."""
+    return score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
