@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemill.llm.licenses import find_licenses
 from coursemill.llm.mixing import mix
 from coursemill.llm.packing import pack, token_pieces
 from coursemill.llm.quality import score_quality
 from coursemill.llm.sharding import shard
+from coursemill.llm.surrogates import replace_personal_data
 from coursemill.llm.token_files import token_digests
 
 
@@ -48,3 +50,13 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document."""
     return score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every known licence text or notice in the documents."""
+    return find_licenses(_table(spark, folder, "documents"))
+
+
+def pseudonymize_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with surrogates for personal data."""
+    return replace_personal_data(_table(spark, folder, "documents"), key="corpus")
