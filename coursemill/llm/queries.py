@@ -14,6 +14,7 @@ from coursemill.llm.quality import score_quality
 from coursemill.llm.sharding import shard
 from coursemill.llm.surrogates import replace_personal_data
 from coursemill.llm.token_files import token_digests
+from coursemill.llm.vector_dedup import link_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +61,8 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with surrogates for personal data."""
     return replace_personal_data(_table(spark, folder, "documents"), key="corpus")
+
+
+def deduplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of all embeddings of the same label."""
+    return link_vectors(_table(spark, folder, "embeddings"))
