@@ -12,8 +12,10 @@ from coursemill.llm.mixing import mix
 from coursemill.llm.packing import pack, token_pieces
 from coursemill.llm.quality import score_quality
 from coursemill.llm.sharding import shard
+from coursemill.llm.shingle_join import join_similar
 from coursemill.llm.surrogates import replace_personal_data
 from coursemill.llm.token_files import token_digests
+from coursemill.llm.top_scores import top_scores
 from coursemill.llm.vector_dedup import link_vectors
 
 
@@ -66,3 +68,16 @@ def pseudonymize_documents(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of all embeddings of the same label."""
     return link_vectors(_table(spark, folder, "embeddings"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest scores of every twentieth embedding with all others, over components in steps of 1/64."""
+    step = F.transform("embedding", lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), None)
+                       .otherwise(F.floor(x.cast("double") * 64)))
+    return top_scores(_table(spark, folder, "embeddings").select("vec_id", step.alias("vector")),
+                      F.col("vec_id") % 20 == 0, 20)
+
+
+def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and classes of documents that share four fifths of their five-word runs."""
+    return join_similar(_table(spark, folder, "documents"), 0.8)
