@@ -116,13 +116,14 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     queries = (placed.filter("query").dropDuplicates(["id"])
                .join(F.broadcast(sent.select(F.col("group").alias("cell"), "query_blocks").distinct()), "cell")
                .select(F.col("cell").alias("group"), F.pmod(F.xxhash64("id"), F.col("query_blocks")).alias("query_block"),
-                       F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"), "id", "vector"))
+                       F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
+                       F.col("id").alias("query_id"), F.col("vector").alias("query_vector")))
 
     def solve(left: pa.Table, right: pa.Table) -> pa.Table:
         names = ["query_id", "vec_id", "score"]
         if not len(left) or not len(right):
             return pa.table([pa.array([], pa.int64())] * 3, names)
-        best = best_of_block(np.stack(lists(left.column("vector"))), left.column("id").to_numpy(),
+        best = best_of_block(np.stack(lists(left.column("query_vector"))), left.column("query_id").to_numpy(),
                              np.stack(lists(right.column("vector"))), right.column("id").to_numpy(), k)
         return pa.table([pa.array(x) for x in best], names)
 
