@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coursemill.llm.stages import keep
-from coursemill.llm.tokens import encoder, ids_crc32, share_tokenizer
+from coursemill.llm.tokens import encoder, ids_crc32, share_tokenizer, small_batches
 
 GROUP_PIECES = 16_384
 
@@ -104,7 +104,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     shared = share_tokenizer(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found, bounds = encoder(shared).encode(batch.column("text"))
             rows: list[tuple[int, int, int, int, int]] = []
             for k in range(len(batch)):

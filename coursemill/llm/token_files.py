@@ -23,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coursemill.llm.stages import keep, new_folder, remove
-from coursemill.llm.tokens import encoder, ids_crc32, share_tokenizer
+from coursemill.llm.stages import new_folder, remove
+from coursemill.llm.tokens import encoder, share_tokenizer, small_batches
 
 #: Interleaved coders of a block, and steps from one checkpoint to the next.
 LANES, CHECKPOINT_STEPS = 2048, 256
@@ -127,7 +127,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
                 "ids": pa.array([np.concatenate(ids).astype("<u4").tobytes()], pa.binary())})
 
         size = 0
-        for batch in batches:
+        for batch in small_batches(batches):
             found, bounds = encoder(shared).encode(batch.column("text"))
             for k, doc_id in enumerate(batch.column("doc_id").to_pylist()):
                 own = found[bounds[k]: bounds[k + 1]]
@@ -142,9 +142,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
             yield row()
 
     order = ["doc_id", F.xxhash64("text")]
-    plain = keep(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                 .repartitionByRange(*order).sortWithinPartitions(*order)
-                 .mapInArrow(gather, "part int, block int, doc_ids array<long>, lengths array<int>, ids binary"), "ids")
+    ids_folder = new_folder(spark, "ids")
+    blocks = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+              .repartitionByRange(*order).sortWithinPartitions(*order)
+              .mapInArrow(gather, "part int, block int, doc_ids array<long>, lengths array<int>, ids binary"))
+    blocks.write.parquet(ids_folder)
+    plain = spark.read.parquet(ids_folder)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
@@ -181,7 +184,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     plain.mapInArrow(encode, "part int, block int, doc_ids array<long>, lengths array<int>, n_tokens long, "
                              "steps array<long>, states binary, words binary, crc32 long") \
         .write.option("compression", "none").parquet(f"{folder}/blocks")
-    remove(spark, plain.inputFiles()[0].rpartition("/")[0]) if plain.inputFiles() else None
+    remove(spark, ids_folder)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
