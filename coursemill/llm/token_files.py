@@ -27,9 +27,9 @@ from coursemill.llm.stages import new_folder, remove
 from coursemill.llm.tokens import encoder, share_tokenizer, small_batches
 
 #: Interleaved coders of a block, and steps from one checkpoint to the next.
-LANES, CHECKPOINT_STEPS = 2048, 256
+LANES, CHECKPOINT_STEPS = 1024, 256
 #: Ids of a block, unless a single document has more.
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 19
 #: Frequencies add up to two to this power.
 PRECISION = 22
 
@@ -187,9 +187,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     remove(spark, ids_folder)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, value: str = "ids") -> DataFrame:
     """Decode token files: one row per document with ``doc_id``, ``start`` (ids of all
-    documents before it), ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers)."""
+    documents before it), ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers).
+    ``value`` may be an SQL expression over ``ids`` that is wanted in their place."""
     blocks = spark.read.parquet(f"{folder}/blocks")
     pairs = np.array(spark.read.parquet(f"{folder}/frequencies").collect(), np.int64).reshape(-1, 2)
     tables = spark.sparkContext.broadcast((pairs[:, 0], pairs[:, 1]))
@@ -216,14 +217,15 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         None, pa.py_buffer(np.concatenate([[0], ends * 4]).astype(np.int64)),
                         pa.py_buffer(ids.astype("<u4"))]).cast(pa.binary())})
 
-    documents = blocks.mapInArrow(decode, "part int, block int, doc_id long, start long, n_tokens long, ids binary")
+    documents = blocks.mapInArrow(decode, "part int, block int, doc_id long, start long, n_tokens long, ids binary") \
+        .select("part", "block", "doc_id", "start", "n_tokens", F.expr(value))
     # Blocks are counted up within their part, and the parts (one for each task that wrote) among themselves.
     within = blocks.select("part", "block", (F.sum("n_tokens").over(Window.partitionBy("part").orderBy("block"))
                                              - F.col("n_tokens")).alias("in_part"))
     parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
     return (documents.join(within.join(parts, "part"), ["part", "block"])
-            .select("doc_id", (F.col("start") + F.col("in_part") + F.col("before")).alias("start"), "n_tokens", "ids"))
+            .select("doc_id", (F.col("start") + F.col("in_part") + F.col("before")).alias("start"), "n_tokens", documents.columns[-1]))
 
 
 def token_digests(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -231,5 +233,4 @@ def token_digests(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     document's place, length and checksum: ``doc_id, start, n_tokens, ids_crc32``."""
     folder = new_folder(docs.sparkSession, "token-files")
     write_token_files(docs, folder, tokenizer, end_id)
-    return (read_token_files(docs.sparkSession, folder)
-            .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
+    return read_token_files(docs.sparkSession, folder, "crc32(ids) AS ids_crc32")

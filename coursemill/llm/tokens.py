@@ -14,9 +14,9 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: Bytes of text hashed at a time.
-WINDOW_BYTES = 1_000_000
+WINDOW_BYTES = 1 << 18
 #: Words and ids that one Python worker remembers at most.
-REMEMBERED_WORDS, REMEMBERED_IDS = 1 << 20, 8_000_000
+REMEMBERED_WORDS, REMEMBERED_IDS = 1 << 19, 4_000_000
 
 _SPACE, _PUNCTUATION, _ALNUM = (np.zeros(256, bool) for _ in range(3))
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -49,7 +49,7 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of ``text`` at most, or of one row."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -143,7 +143,7 @@ class TextEncoder:
         np.cumsum(self.value[text] * self.power[: len(text)], out=sums[1:])
         hashes = (sums[ends] - sums[starts]) * self.inverse[starts]
         hashes ^= hashes >> np.uint64(29)
-        slots = (hashes * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(44)).astype(np.int64)
+        slots = (hashes * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(45)).astype(np.int64)
         missing = np.flatnonzero(self.hashes[slots] != hashes)
         new, first, again = np.unique(hashes[missing], return_index=True, return_inverse=True)
         new_ids, new_lengths = self._encode_new(text, starts[missing[first]], ends[missing[first]])
