@@ -2,7 +2,8 @@
 
 Each stage is a function of (spark, docs, folder) that works on all that the stage
 before it kept; ``folder`` holds the corpus's other tables. All but the last
-return the columns of ``docs``.
+return the columns of ``docs``. Tables of ids that grow with the corpus are joined
+by merge and never broadcast.
 """
 
 from __future__ import annotations
@@ -14,24 +15,21 @@ from pyspark.sql import functions as F
 
 from coursemill.llm.mixing import mix
 from coursemill.llm.packing import pack, token_pieces
-from coursemill.llm.quality import score_quality
+from coursemill.llm.quality import accept
 from coursemill.llm.shingle_join import join_similar
 from coursemill.llm.stages import keep
 from coursemill.llm.surrogates import replace_personal_data
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts. Rows without a doc_id are judged by none and go."""
-    scores = score_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    # Of rows with one doc_id, all stay if one is accepted.
-    good = keep(scores.filter("predicted = 1").select("doc_id").distinct(), "accepted")
-    return docs.join(good, "doc_id", "left_semi").select(*docs.columns)
+    """Documents that the quality classifier accepts."""
+    return accept(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest doc_id, once."""
     chosen = keep(join_similar(docs, 0.8).filter("kept").groupBy("doc_id").agg(F.count("*").alias("_rows")), "kept")
-    rows = docs.join(chosen, "doc_id")
+    rows = docs.join(chosen.hint("merge"), "doc_id")
     if not chosen.filter("_rows > 1").isEmpty():
         rows = rows.dropDuplicates(["doc_id"])
     return rows.select(*docs.columns)
@@ -48,7 +46,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """The documents as often as the mix takes them: one and a half times the words, sources at 3, 1 and 2 in turn."""
     copies = keep(mix(docs, weights=[3, 1, 2], share=1.5).filter("copies > 0")
                   .groupBy("doc_id").agg(F.max("copies").alias("_copies")), "copies")
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    return (docs.join(copies.hint("merge"), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
             .select(*docs.columns))
 
 

@@ -123,6 +123,30 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
+def accept(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score at least ``threshold``, judged where they are read.
+
+    Texts and labels count as in ``score_quality``; rows without a doc_id are judged too.
+    An empty table stays empty.
+    """
+    if docs.isEmpty():
+        return docs
+    model = fit_to_labels(text_statistics(docs), labels)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.array([statistics(t.as_py()) for t in batch.column("text")]).reshape(len(batch), -1)
+            if len(rows):
+                yield batch.filter(pa.array(model.score(rows) >= threshold))
+
+    return docs.mapInArrow(choose, docs.schema)
+
+
+def fit_to_labels(measured: DataFrame, labels: DataFrame) -> Discriminant:
+    """Fit to ``labels`` (doc_id, quality) but for held-out ids."""
+    return fit(measured.filter(~held_out(F.col("doc_id"))), labels.select("doc_id", F.col("quality").alias("label")))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Score the whole text of every row of ``docs`` (doc_id, text).
 
@@ -134,8 +158,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     measured = keep(text_statistics(docs), "statistics")
     if measured.isEmpty():
         return measured.select("doc_id", F.lit(False).alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
-    model = fit(measured.filter(~held_out(F.col("doc_id"))),
-                labels.select("doc_id", F.col("quality").alias("label")))
+    model = fit_to_labels(measured, labels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -167,7 +167,7 @@ def join_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                         [one.column("component"), one.column("id"), one.column("copies"),
                          pa.array([runs.view(np.int64)], pa.list_(pa.int64()))], ["group", "id", "copies", "runs"])
 
-    full = (rows.join(candidates, F.col("doc_id") == F.col("id")).select("component", "id", "copies", "digest", "text")
+    full = (rows.join(candidates.hint("merge"), F.col("doc_id") == F.col("id")).select("component", "id", "copies", "digest", "text")
             .mapInArrow(whole_sets, "group long, id long, copies long, runs array<long>"))
     if measured.count() > of_doc.count() + measured.filter("digest IS NULL").count():
         full = full.dropDuplicates(["id"])  # repeated rows

@@ -148,7 +148,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     written = keep(each.join(surrogates, "surface").groupBy("_list")
                    .agg(F.sort_array(F.collect_list(F.struct("_place", "surrogate")))["surrogate"].alias("_new")), "written")
     has = F.coalesce(_may_hold_entity(F.col("text")) & F.col("text").rlike(ENTITY), F.lit(False))
-    hits = (docs.filter(has).withColumn("_list", F.sha2(F.array_join(found, "\0"), 256)).join(written, "_list")
+    hits = (docs.filter(has).withColumn("_list", F.sha2(F.array_join(found, "\0"), 256)).join(written.hint("merge"), "_list")
             # The parts between entities and the surrogates take turns.
             .withColumn("text", F.array_join(F.flatten(F.zip_with(
                 F.split("text", ENTITY, -1), "_new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")))
