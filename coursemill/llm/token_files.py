@@ -31,7 +31,7 @@ LANES, CHECKPOINT_STEPS = 1024, 256
 #: Ids of a block, unless a single document has more.
 BLOCK_TOKENS = 1 << 19
 #: Frequencies add up to two to this power.
-PRECISION = 22
+PRECISION = 20
 
 _STATE = np.uint64(1 << 31)
 _BITS, _WORD = np.uint64(PRECISION), np.uint64(32)

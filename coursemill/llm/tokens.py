@@ -78,9 +78,8 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        spec = json.loads(definition)
-        split = spec.get("pre_tokenizer") or {}
-        self.by_word = (spec.get("normalizer") is None and split.get("type") == "ByteLevel"
+        split = json.loads(self.tokenizer.pre_tokenizer.__getstate__()) if self.tokenizer.pre_tokenizer else {}
+        self.by_word = (self.tokenizer.normalizer is None and split.get("type") == "ByteLevel"
                         and split.get("use_regex", True) and not split.get("add_prefix_space"))
         vocabulary = self.tokenizer.get_vocab()
         self.vocabulary_size = max(vocabulary.values()) + 1
