@@ -110,11 +110,14 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
     typed = entities.select("surface", _typed(F.col("surface")).alias("_of")).select("surface", "_of.*")
     style = F.coalesce(*(F.when((F.col("type") == "name") & F.regexp_extract("kept", r"^([^.\s]+)", 1).isin(names),
                                 F.lit(" ".join(which))) for which, names in TITLES.items()), F.lit(""))
-    plain = F.when(F.col("type").isin("email", "ip", "name"), F.lower("rest")) \
+    # Persons of one name but another gender are not the same.
+    plain = F.when(F.col("type") == "name", F.concat_ws(" ", "style", F.lower("rest"))) \
+        .when(F.col("type").isin("email", "ip"), F.lower("rest")) \
         .otherwise(F.lower(F.regexp_replace("rest", r"[^\p{L}\p{N}]", "")))
     typed = keep(typed.withColumn("style", style).withColumn("canonical", plain), "entities")
     open_ones = typed.groupBy("type", "canonical").agg(F.min("style").alias("style"))
-    originals = open_ones.select("type", F.col("canonical").alias("_low"))
+    originals = typed.select("type", F.when(F.col("type") == "name", F.lower("rest")).otherwise(F.col("canonical"))
+                             .alias("_low")).distinct()
     drawn, attempt = [], 0
     while attempt == 0 or not open_ones.isEmpty():
         tried = open_ones.withColumn("surrogate", _draw(key, attempt)).withColumn("_low", F.lower("surrogate"))
