@@ -174,11 +174,11 @@ def copy_assets(asset_map: DataFrame, package_files: DataFrame, store_dir: str)
     an existing object is left alone, and a copy is written to a temporary name
     and renamed, so a retried task never leaves a partial object. Returns the
     asset map rows with ``copied`` (false when the object already existed)."""
-    todo = (asset_map.filter(F.col("outcome") == "uploaded")
-            .join(package_files.filter(~F.col("is_dir")).select("package_id", F.col("rel_path").alias("listed_path"),
-                                                                "content").dropDuplicates(["package_id", "listed_path"]),
-                  ["package_id", "listed_path"])
-            .select("object_key", "content"))
+    wanted = asset_map.filter(F.col("outcome") == "uploaded").select("package_id", "listed_path", "object_key")
+    members = package_files.filter(~F.col("is_dir") & F.col("content").isNotNull()) \
+        .select("package_id", F.col("rel_path").alias("listed_path"), "content")
+    # Only the bytes of assets to copy are de-duplicated, after the join.
+    todo = members.join(wanted, ["package_id", "listed_path"]).dropDuplicates(["object_key"]).select("object_key", "content")
 
     def copy(batches):
         from coursemill.sources.store import ObjectStore

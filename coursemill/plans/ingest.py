@@ -120,7 +120,19 @@ def ingest_packages(corpus: Corpus, workspace: str | None = None, cdn: str = CH.
     return new if done is None else done.unionByName(new)
 
 
-def _ingest_batch(sub: Corpus, full: Corpus, batch: str, ws: str, cdn: str) -> DataFrame:
+def target_at_start(spark: SparkSession, batch: str, ws: str) -> str | None:
+    """The snapshot that a batch starts from. It is recorded once, so a batch that runs
+    again after a stop doesn't take the documents it wrote itself for stored ones."""
+    note = f"{batch}/target"
+    if not complete(spark, note):
+        latest = latest_snapshot(spark, f"{ws}/course_docs")
+        spark.createDataFrame([(latest,)], "path string").coalesce(1).write.mode("overwrite").parquet(note)
+    return spark.read.parquet(note).first()["path"]
+
+
+def _ingest_batch(sub: Corpus, full: Corpus, batch: str, ws: str, cdn: str, stored: DataFrame | None = None) -> DataFrame:
+    """Migrate the packages of ``sub``. Those of courses among ``stored`` (default: the
+    documents that the batch starts from) are skipped as duplicates."""
     spark = sub.spark
     # 1. screen every archive; detect and validate only what screening passed; shred
     # only what all three passed. A stopped package is never parsed, so an oversized
@@ -156,10 +168,10 @@ def _ingest_batch(sub: Corpus, full: Corpus, batch: str, ws: str, cdn: str) -> D
         df.join(go, "package_id", "left_semi").write.mode("overwrite").parquet(f"{batch}/source/{name}")
 
     # 3. duplicates of stored courses.
-    target_path = latest_snapshot(spark, f"{ws}/course_docs")
+    target_path = target_at_start(spark, batch, ws)
     target = spark.read.parquet(target_path) if target_path else full.course_docs
     programs = CA.resolve_programs(sub.packages, full.course_catalog)
-    dups = CA.find_duplicate_courses(gc.packages, s.courses, target, programs)
+    dups = CA.find_duplicate_courses(gc.packages, s.courses, target if stored is None else stored, programs)
     skip = dups.filter("skip").select("package_id")
     proceed = go.join(skip, "package_id", "left_anti")
 
@@ -171,7 +183,8 @@ def _ingest_batch(sub: Corpus, full: Corpus, batch: str, ws: str, cdn: str) -> D
     wanted = (resolved.filter("found").select("package_id", F.col("path").alias("rel_path"))
               .unionByName(attached.select("package_id", "rel_path")))
     amap_root = f"{ws}/asset_map"
-    amap_parts = [f"{amap_root}/{d}" for d in list_dirs(spark, amap_root) if complete(spark, f"{amap_root}/{d}")]
+    own_map = f"{amap_root}/{os.path.basename(batch)}"
+    amap_parts = [p for d in list_dirs(spark, amap_root) if (p := f"{amap_root}/{d}") != own_map and complete(spark, p)]
     digests = keep(AS.member_digests(gc.package_files, wanted), f"{batch}/stage/digests")
     headers = keep(s.headers, f"{batch}/stage/headers")
     fresh = AS.publish_assets(wanted, digests, headers, cdn)
@@ -181,8 +194,9 @@ def _ingest_batch(sub: Corpus, full: Corpus, batch: str, ws: str, cdn: str) -> D
                  .join(old.select("object_key").distinct().withColumn("_seen", F.lit(True)), "object_key", "left")
                  .withColumn("outcome", F.when(F.col("_seen"), F.lit("skipped")).otherwise(F.col("outcome")))
                  .drop("_seen"))
-    fresh.write.mode("overwrite").parquet(f"{amap_root}/{os.path.basename(batch)}")
-    amap = spark.read.parquet(*(amap_parts + [f"{amap_root}/{os.path.basename(batch)}"])) \
+    if not complete(spark, own_map):  # written once; a run after a stop goes on with it
+        fresh.write.mode("overwrite").parquet(own_map)
+    amap = spark.read.parquet(*amap_parts, own_map) \
         .select("package_id", "rel_path", "object_key", "url", "content_type", "outcome", "listed_path")
     copies = AS.copy_assets(amap.join(proceed, "package_id", "left_semi"), gc.package_files, f"{ws}/store")
     copies.write.mode("overwrite").parquet(f"{batch}/copies")

@@ -3,7 +3,7 @@
 from coursemill.operators.files import asset_audit, find_missing_thumbnails, grade_assets
 from coursemill.sources.archives import (explode_archives, locate_package_roots, scan_package_files,
                                          screen_archives)
-from conftest import package_files, packages, rows
+from small_corpus import package_files, packages, rows
 
 
 def test_screen_archives(spark):

@@ -8,7 +8,7 @@ import pytest
 from coursemill.operators import manifest as M
 from coursemill.operators.assets import attach_manifest_files
 from coursemill.operators.curriculum import doc_summary
-from conftest import FrameCorpus, package_files, packages, rows
+from small_corpus import FrameCorpus, package_files, packages, rows
 
 NS = ' xmlns="http://ns.example/imscp"'
 
