@@ -118,9 +118,9 @@ def test_pages_quizzes_questions(corpus):
     assert q == [(0, "qa", "multiple_choice_question", "<p>Pick & go</p> <choiceInteraction>"
                   "<simpleChoice identifier=\"c0\">No</simpleChoice><simpleChoice identifier=\"c1\">Yes"
                   "</simpleChoice> </choiceInteraction>", 2.0),
-                 (1, "qb", "essay_question", "Why?", 1.0)] or q[0][1] == "qa"
+                 (1, "qb", "essay_question", "Why?", 1.0)]
     answers = rows(s.answers, "question_pos", "answer_id", "text", "weight")
-    assert ("qb" and (0, "c1", "Yes", 100.0)) in answers and (0, "c0", "No", 0.0) in answers
+    assert (0, "c1", "Yes", 100.0) in answers and (0, "c0", "No", 0.0) in answers
 
 
 def test_assignments(corpus):
