@@ -27,7 +27,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id, once."""
+    """One document of each group of near duplicates: the one with the smallest doc_id, once.
+    Rows without a doc_id go, since none can stand for them."""
     chosen = keep(join_similar(docs, 0.8).filter("kept").groupBy("doc_id").agg(F.count("*").alias("_rows")), "kept")
     rows = docs.join(chosen.hint("merge"), "doc_id")
     if not chosen.filter("_rows > 1").isEmpty():
