@@ -148,7 +148,7 @@ def manifest_record(data) -> dict:
     try:
         root = parse_xml(data)
     except Exception as e:  # malformed or truncated manifest
-        return {"ok": False, "error": str(e)[:200], "nodes": [], "resources": []}
+        return {"ok": False, "error": str(e), "nodes": [], "resources": []}
     title = None
     meta = children(root, "metadata")
     if meta:
@@ -225,7 +225,7 @@ def xml_page_record(data) -> dict:
     try:
         root = parse_xml(data)
     except Exception as e:
-        return {"ok": False, "error": str(e)[:200]}
+        return {"ok": False, "error": str(e)}
     t = first(root, "title") if root.tag != "title" else root
     body = first(root, "body")
     if body is not None:
@@ -302,7 +302,7 @@ def assignment_record(data) -> dict:
     try:
         root = parse_xml(data)
     except Exception as e:
-        return {"ok": False, "error": str(e)[:200]}
+        return {"ok": False, "error": str(e)}
 
     def txt(name):
         el = first(root, name)
@@ -334,7 +334,7 @@ def quiz_record(data) -> dict:
     try:
         root = parse_xml(data)
     except Exception as e:
-        return {"ok": False, "error": str(e)[:200]}
+        return {"ok": False, "error": str(e)}
 
     def txt(name):
         el = first(root, name) if root.tag != name else root
@@ -481,7 +481,7 @@ def question_file_record(data, stem) -> dict:
     try:
         root = parse_xml(data)
     except Exception as e:
-        return {"ok": False, "error": str(e)[:200], "questions": []}
+        return {"ok": False, "error": str(e), "questions": []}
     items = [x for x in root.iter() if x.tag in ("item", "assessmentItem")]
     if not items:
         items = [root]
@@ -508,7 +508,7 @@ def discussion_record(data) -> dict:
     try:
         root = parse_xml(data)
     except Exception as e:
-        return {"ok": False, "error": str(e)[:200]}
+        return {"ok": False, "error": str(e)}
     t = first(root, "title")
     tx = first(root, "text")
     body = clean(text_of(tx, "")) if tx is not None else "<p>Discussion topic</p>"
@@ -530,7 +530,7 @@ def weblink_record(data) -> dict:
     try:
         root = parse_xml(data)
     except Exception as e:
-        return {"ok": False, "error": str(e)[:200]}
+        return {"ok": False, "error": str(e)}
     t = first(root, "title")
     u = first(root, "url")
     url = None
@@ -556,7 +556,7 @@ def orphan_xml_record(data) -> dict:
     try:
         root = parse_xml(data)
     except Exception as e:
-        return {"ok": False, "error": str(e)[:200]}
+        return {"ok": False, "error": str(e)}
     title = None
     for name in _ORPHAN_TITLES:
         el = first(root, name)
@@ -681,7 +681,7 @@ def deck_record(data) -> dict:
             del s["_shapes"]
         return {"ok": True, "error": None, "slides": out, "page_html": page}
     except Exception as e:
-        return {"ok": False, "error": str(e)[:200], "slides": []}
+        return {"ok": False, "error": str(e), "slides": []}
 
 
 def deck_html(slides) -> str:

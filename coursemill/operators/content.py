@@ -214,18 +214,18 @@ def extract_answers(questions: DataFrame) -> DataFrame:
 
 
 # -- discussions and web links ------------------------------------------------------
-def _resource_members(package_files: DataFrame, resources: DataFrame, type_cond, listed_regex) -> DataFrame:
+def _resource_members(package_files: DataFrame, resources: DataFrame, type_cond) -> DataFrame:
     r = (resources.filter(type_cond)
          .select("package_id", "resource_id",
                  F.coalesce("href", F.element_at("file_hrefs", 1)).alias("rel_path")))
-    m = member_contents(package_files, F.lower("rel_path").rlike(listed_regex))
+    m = member_contents(package_files, wanted=r)
     return r.join(m.select("package_id", "rel_path", "content"), ["package_id", "rel_path"])
 
 
 def parse_discussions(package_files: DataFrame, resources: DataFrame) -> DataFrame:
     t = F.lower("type")
     m = _resource_members(package_files, resources,
-                          F.contains(t, F.lit("discussion")) | F.contains(t, F.lit("imsdt")), r"\.xml$")
+                          F.contains(t, F.lit("discussion")) | F.contains(t, F.lit("imsdt")))
     return m.select("package_id", "resource_id", "rel_path", parse_discussion_udf("content").alias("p"))
 
 
@@ -239,7 +239,7 @@ def extract_discussions(parsed: DataFrame) -> DataFrame:
 def parse_weblinks(package_files: DataFrame, resources: DataFrame) -> DataFrame:
     t = F.lower("type")
     m = _resource_members(package_files, resources,
-                          F.contains(t, F.lit("weblink")) | F.contains(t, F.lit("imswl")), r"\.xml$")
+                          F.contains(t, F.lit("weblink")) | F.contains(t, F.lit("imswl")))
     return m.select("package_id", "resource_id", "rel_path", parse_weblink_udf("content").alias("p"))
 
 

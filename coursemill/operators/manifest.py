@@ -9,12 +9,13 @@ the member listing, numbering) is Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.functions.markup import parse_manifest_udf
 from coursemill.functions.text import file_ext, file_name
 from coursemill.operators.issues import issue
+from coursemill.operators.ordering import number_within
 from coursemill.sources.archives import member_contents
 
 MANIFEST = "imsmanifest.xml"
@@ -153,9 +154,8 @@ def find_missing_files(manifests: DataFrame, files: DataFrame) -> DataFrame:
     """Each href occurrence that names no member: ``package_id, occ, href, resource_id``."""
     present = files.select("package_id", F.col("rel_path").alias("ref"))
     missing = _all_refs(manifests).join(present, ["package_id", "ref"], "left_anti")
-    w = Window.partitionBy("package_id").orderBy("ord", "sub")
-    return missing.select("package_id", (F.row_number().over(w) - 1).cast("int").alias("occ"),
-                          F.col("ref").alias("href"), "resource_id")
+    return (number_within(missing, ["package_id"], [F.col("ord"), F.col("sub")], "occ")
+            .select("package_id", "occ", F.col("ref").alias("href"), "resource_id"))
 
 
 def missing_file_issues(missing: DataFrame) -> DataFrame:

@@ -89,7 +89,10 @@ def api_course_parts(tables: dict):
 
 
 def ingest_api_courses(t, target: DataFrame, workspace: str) -> DataFrame:
-    """Normalise, build, upsert; returns ``course_id, slug, modules, items, quizzes``."""
+    """Normalise, build, upsert; returns ``course_id, slug, modules, items, quizzes``.
+
+    A course whose document exceeds the store's limit isn't written; ``issues`` in
+    the workspace names it."""
     spark = target.sparkSession
     tables = api_tables(t)
     for name in ("questions", "answers", "pages", "assignments", "quizzes"):
@@ -103,7 +106,11 @@ def ingest_api_courses(t, target: DataFrame, workspace: str) -> DataFrame:
     docs = spark.read.parquet(f"{workspace}/documents")
     current = latest_snapshot(spark, f"{workspace}/course_docs")
     base = spark.read.parquet(current) if current else target
-    incoming = docs.join(CH.guard_document_size(docs).filter("accepted").select("_id"), "_id", "left_semi")
+    guard = CH.guard_document_size(docs)
+    incoming = docs.join(guard.filter("accepted").select("_id"), "_id", "left_semi")
+    too_large = (guard.join(docs.select("_id", "package_id"), "_id").select("package_id", "bytes", "accepted")
+                 .unionByName(floor.select("package_id", "bytes", F.lit(False).alias("accepted"))))
+    CH.oversize_issues(too_large).write.mode("overwrite").parquet(f"{workspace}/issues")
     write_snapshot(CH.upsert_courses(base, incoming.drop("package_id")), f"{workspace}/course_docs")
     n_mods = modules.groupBy("package_id").agg(F.count(F.lit(1)).alias("modules"))
     n_items = items.groupBy("package_id").agg(F.count(F.lit(1)).alias("items"),

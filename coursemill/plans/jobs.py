@@ -16,6 +16,7 @@ from coursemill.operators import catalog as CA
 from coursemill.operators import checks as CH
 from coursemill.operators import files as FI
 from coursemill.operators import manifest as MA
+from coursemill.operators import runs as RU
 from coursemill.operators.curriculum import doc_summary, reconcile_counts as _reconcile
 from coursemill.operators.issues import rollup_issues as _rollup
 from coursemill.plans import pre_audit as PA
@@ -437,6 +438,22 @@ def export_standalone_pages(spark, base) -> DataFrame:
     return API.export_standalone_pages(c.table("api_wiki_pages"), c.table("api_courses"))
 
 
+# -- migration runs --------------------------------------------------------------------------------------
+def package_history(spark, base) -> DataFrame:
+    c = _c(spark, base)
+    return RU.package_history(c.packages, c.table("migration_runs"))
+
+
+def migration_progress(spark, base) -> DataFrame:
+    c = _c(spark, base)
+    return RU.migration_progress(c.packages, c.table("migration_runs"))
+
+
+def check_asset_freshness(spark, base) -> DataFrame:
+    c = _c(spark, base)
+    return RU.check_asset_freshness(c.store_listing, c.table("asset_map"), c.table("migration_runs"))
+
+
 # -- migration -------------------------------------------------------------------------------------------
 def ingest_packages(spark, base) -> DataFrame:
     from coursemill.plans.ingest import ingest_packages as run
@@ -487,12 +504,15 @@ def ingest_api_courses(spark, base) -> DataFrame:
 
 def ingest_catalog_courses(spark, base) -> DataFrame:
     from coursemill.plans.ingest import ingest_packages as run
+    from coursemill.session import run_token, work_path
     c = _c(spark, base)
     resolved = CA.resolve_catalog_packages(c.course_catalog)
     keys = resolved.filter("ok").select("course_id", "object_key")
-    matched = (c.packages.join(keys, F.endswith(c.packages["uri"], F.concat(F.lit("/"), keys["object_key"])))
-               .select(c.packages["*"], "course_id"))
-    outcomes = run(Corpus.restricted(c, matched.drop("course_id")))
+    # an archive key is the last seven parts of its URI
+    matched = (c.packages.withColumn("object_key", F.substring_index("uri", "/", -7)).join(keys, "object_key")
+               .select(*c.packages.columns, "course_id"))
+    outcomes = run(Corpus.restricted(c, matched.drop("course_id")),
+                   work_path(spark, "catalog_ingest", run_token(c.base)))
     return (resolved.join(matched.select("course_id", "package_id"), "course_id", "left")
             .join(outcomes, "package_id", "left")
             .select("course_id", "ok", "object_key", "reason", "package_id", "status", "slug"))

@@ -57,9 +57,10 @@ def explode_archives(package_files: DataFrame) -> DataFrame:
                  F.bool_or("has_content").alias("has_content")))
 
 
-def member_contents(package_files: DataFrame, path_filter=None) -> DataFrame:
+def member_contents(package_files: DataFrame, path_filter=None, wanted: DataFrame | None = None) -> DataFrame:
     """Rebased members with their bytes, limited to ``path_filter`` (a Column on
-    the *listed* path) before any shuffle. A member listed twice appears once.
+    the *listed* path) before any shuffle, and to the rebased paths in ``wanted``
+    (``package_id, rel_path``). A member listed twice appears once.
 
     Returns ``package_id, rel_path, listed_path, size_bytes, content``. The
     de-duplication hashes on (package, path), which also spreads the members of
@@ -76,6 +77,8 @@ def member_contents(package_files: DataFrame, path_filter=None) -> DataFrame:
                .join(wrappers, "package_id", "left")
                .select("package_id", _rebase().alias("rel_path"),
                        F.col("rel_path").alias("listed_path"), "size_bytes", "content"))
+    if wanted is not None:
+        rebased = rebased.join(wanted.select("package_id", "rel_path"), ["package_id", "rel_path"], "left_semi")
     return rebased.dropDuplicates(["package_id", "rel_path"])
 
 

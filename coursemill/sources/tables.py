@@ -19,6 +19,7 @@ PROJECT_TABLES = (
     "packages", "package_files", "api_courses", "api_modules", "api_wiki_pages",
     "api_assignments", "api_quizzes", "api_questions", "job_events",
     "store_listing", "course_docs", "course_catalog",
+    "migration_runs", "asset_map",
 )
 
 
@@ -46,20 +47,13 @@ def read_stream(spark: SparkSession, path: str, schema, options: dict | None = N
 BROADCAST_IDS = 1_000_000
 
 
-def restrict_to(all_ids: DataFrame, kept_ids: DataFrame):
-    """A function that keeps the rows of a table whose ``package_id`` is in
-    ``kept_ids`` (a subset of ``all_ids``), choosing the cheapest exact way."""
+def restrict_to(kept_ids: DataFrame):
+    """A function that keeps exactly the rows of a table whose ``package_id`` is in
+    ``kept_ids``. The ids are broadcast when a count shows that they fit
+    (``BROADCAST_IDS``), so the table's rows aren't shuffled; beyond that they are joined."""
     kept_ids = kept_ids.distinct()
-    sizes = (all_ids.join(kept_ids.withColumn("_kept", F.lit(True)), "package_id", "left")
-             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_kept").isNotNull()).alias("k")).first())
-    n_all, n_kept = sizes["n"], sizes["k"]
-    if n_kept == n_all:
-        return lambda df: df
-    dropped = all_ids.join(kept_ids, "package_id", "left_anti")
-    if n_kept <= BROADCAST_IDS and n_kept <= n_all - n_kept:
-        return lambda df: df.join(F.broadcast(kept_ids), "package_id", "left_semi")
-    if n_all - n_kept <= BROADCAST_IDS:
-        return lambda df: df.join(F.broadcast(dropped), "package_id", "left_anti")
+    if kept_ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+        kept_ids = F.broadcast(kept_ids)
     return lambda df: df.join(kept_ids, "package_id", "left_semi")
 
 
@@ -77,15 +71,12 @@ class Corpus:
     def restricted(cls, corpus: "Corpus", packages: DataFrame) -> "Corpus":
         """The same corpus limited to the given packages and their members.
 
-        ``package_files`` carries the member bytes, so it is never shuffled to
-        apply the restriction: nothing is joined when every package is kept, and
-        otherwise the smaller of the kept and the dropped id sets is broadcast
-        once its count shows it fits (``BROADCAST_IDS``). Only beyond that does a
-        plain join run.
+        ``package_files`` carries the member bytes, so it isn't shuffled to apply
+        the restriction while the kept ids can be broadcast.
         """
         sub = cls(corpus.spark, corpus.base)
         sub.__dict__["packages"] = packages
-        keep = restrict_to(corpus.packages.select("package_id"), packages.select("package_id"))
+        keep = restrict_to(packages.select("package_id"))
         sub.__dict__["package_files"] = keep(corpus.package_files)
         # stages the parent already wrote are filtered, not parsed again
         for name in ("manifests", "files", "roots", "graded"):

@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from coursemill.operators import catalog, checks, files
+from coursemill.operators import catalog, checks, files, runs
 from coursemill.plans import jobs
 from coursemill.sources import api, archives
 
@@ -54,6 +54,9 @@ CASES = {
     "map_vocabularies": api.QUESTION_LABELS_SQL,
     "derive_catalog_keys": api.COURSE_KEYS_SQL,
     "export_standalone_pages": api.STANDALONE_PAGES_SQL,
+    "package_history": runs.PACKAGE_HISTORY_SQL,
+    "migration_progress": runs.MIGRATION_PROGRESS_SQL,
+    "check_asset_freshness": runs.ASSET_FRESHNESS_SQL,
 }
 
 
