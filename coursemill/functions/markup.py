@@ -79,10 +79,6 @@ def children(el, name):
     return [c for c in el if c.tag == name]
 
 
-def title_case(s: str) -> str:
-    return s.title()
-
-
 _BODY_OPEN = re.compile(r"<body\b[^>]*>", re.I)
 _BODY_CLOSE = re.compile(r"</body\s*>", re.I)
 
@@ -548,35 +544,29 @@ ORPHAN = T.StructType([
     T.StructField("ok", T.BooleanType()), T.StructField("error", T.StringType()),
     T.StructField("title", T.StringType()), T.StructField("body", T.StringType()),
 ])
-_ORPHAN_TITLES = ("title", "h1", "heading", "name", "slide-title", "presentation-title")
-_ORPHAN_BODIES = ("body", "content", "text", "description", "slide-content", "notes", "p")
+# Elements that may hold the title or the text of an unreferenced file, the preferred ones first.
+TITLE_ELEMENTS = ["title", "h1", "heading", "name", "slide-title", "presentation-title"]
+TEXT_ELEMENTS = ["body", "content", "text", "description", "slide-content", "notes", "p"]
 
 
 def orphan_xml_record(data) -> dict:
+    """Title and text of an XML file of unknown kind, from one walk over its elements."""
     try:
         root = parse_xml(data)
     except Exception as e:
         return {"ok": False, "error": str(e)}
-    title = None
-    for name in _ORPHAN_TITLES:
-        el = first(root, name)
-        if el is not None:
-            title = text_of(el)
-            if title:
-                break
-    parts = []
-    for name in _ORPHAN_BODIES:
-        for el in root.iter(name):
-            if el is root:
-                continue
-            h = inner(el)
-            if h:
-                parts.append(h)
-    if not parts:
-        alltext = "".join(root.itertext())
-        if alltext and len(alltext.strip()) > 10:
-            parts.append(f"<p>{alltext.strip()}</p>")
-    return {"ok": True, "error": None, "title": title, "body": clean("\n".join(parts))}
+    titles, texts = {}, {}
+    for el in root.iterfind(".//*"):
+        if el.tag in TITLE_ELEMENTS and text_of(el):
+            titles.setdefault(el.tag, text_of(el))
+        if el.tag in TEXT_ELEMENTS:
+            texts.setdefault(el.tag, []).append(inner(el))
+    body = clean("\n".join(t for name in TEXT_ELEMENTS for t in texts.get(name, [])))
+    if not body:
+        whole = "".join(root.itertext()).strip()
+        body = clean(f"<p>{whole}</p>") if len(whole) > 10 else ""
+    return {"ok": True, "error": None, "body": body,
+            "title": next((titles[name] for name in TITLE_ELEMENTS if name in titles), None)}
 
 
 @F.pandas_udf(ORPHAN)
@@ -600,17 +590,6 @@ def clean_bytes_udf(content: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-@F.pandas_udf(T.StringType())
-def decode_udf(content: pd.Series) -> pd.Series:
-    """UTF-8 text of member bytes, null when not valid UTF-8."""
-    return pd.Series([_decode(b) for b in content], dtype=object)
-
-
-@F.pandas_udf(T.StringType())
-def unescape_udf(text: pd.Series) -> pd.Series:
-    return pd.Series([None if x is None else _html.unescape(x) for x in text], dtype=object)
-
-
 # --------------------------------------------------------------------------
 # slide decks
 # --------------------------------------------------------------------------
@@ -623,7 +602,6 @@ SLIDE = T.StructType([
 DECK = T.StructType([
     T.StructField("ok", T.BooleanType()), T.StructField("error", T.StringType()),
     T.StructField("slides", T.ArrayType(SLIDE)),
-    T.StructField("page_html", T.StringType()),
 ])
 _SLIDE_RE = re.compile(r"^ppt/slides/slide(\d+)\.xml$")
 
@@ -674,38 +652,12 @@ def deck_record(data) -> dict:
                                     texts.append("\n".join(_shape_paragraphs(sp)))
                             nt = "\n".join(texts).strip()
                             notes = nt or None
-            out.append({"slide_no": no, "title": title, "body_text": "\n".join(body), "notes": notes,
-                        "_shapes": body})
-        page = deck_html(out)
-        for s in out:
-            del s["_shapes"]
-        return {"ok": True, "error": None, "slides": out, "page_html": page}
+            out.append({"slide_no": no, "title": title, "body_text": "\n".join(body), "notes": notes})
+        return {"ok": True, "error": None, "slides": out}
     except Exception as e:
         return {"ok": False, "error": str(e), "slides": []}
 
 
-def deck_html(slides) -> str:
-    """One HTML block per slide: title as h2, each text shape as a paragraph, or a
-    list when it has several lines, then the speaker notes. Text is escaped."""
-    esc = _html.escape
-    parts = ['<div class="ppt-presentation">']
-    for s in slides:
-        parts.append(f'<div class="ppt-slide" id="slide-{s["slide_no"]}">')
-        if s["title"].strip():
-            parts.append(f"<h2>{esc(clean(s['title']))}</h2>")
-        for shape in s["_shapes"]:
-            lines = [ln.strip() for ln in shape.split("\n") if ln.strip()]
-            if len(lines) > 1:
-                parts.append("<ul>" + "".join(f"<li>{esc(clean(ln))}</li>" for ln in lines) + "</ul>")
-            elif lines:
-                parts.append(f"<p>{esc(clean(lines[0]))}</p>")
-        if s["notes"]:
-            parts.append(f'<div class="ppt-notes"><strong>Notes:</strong> {esc(clean(s["notes"]))}</div>')
-        parts.append("</div><hr>")
-    parts.append("</div>")
-    return "".join(parts)
-
-
 @F.pandas_udf(DECK)
 def parse_deck_udf(content: pd.Series) -> pd.DataFrame:
     return _frame([deck_record(b) for b in content], DECK)
@@ -854,44 +806,44 @@ class _TextParser(HTMLParser):
             self.parts.append(data)
 
 
-def plain_text(doc) -> str:
-    """Visible text with scripts and styles dropped, whitespace normalised."""
-    if not doc:
-        return ""
+def visible_text(doc) -> str:
+    """The text nodes of an HTML document outside scripts and styles, joined as they stand."""
     p = _TextParser()
-    p.feed(doc)
+    p.feed(doc or "")
     p.close()
-    text = "".join(p.parts)
-    lines = (ln.strip() for ln in text.splitlines())
-    chunks = (ph.strip() for ln in lines for ph in ln.split("  "))
-    return " ".join(c for c in chunks if c)
+    return "".join(p.parts)
 
 
 @F.pandas_udf(T.StringType())
-def plain_text_udf(doc: pd.Series) -> pd.Series:
-    return pd.Series([plain_text(d) for d in doc], dtype=object)
+def visible_text_udf(doc: pd.Series) -> pd.Series:
+    return pd.Series([visible_text(d) for d in doc], dtype=object)
 
 
-# Tags kept by the sanitiser, and the attributes kept on each.
+# Tags kept by the sanitiser.
 ALLOWED_TAGS = [
     "p", "br", "strong", "b", "em", "i", "u", "s", "strike", "sub", "sup",
     "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "a", "img",
     "table", "thead", "tbody", "tr", "th", "td", "blockquote", "pre", "code",
     "span", "div", "hr", "iframe", "video", "audio", "source", "figure", "figcaption",
 ]
-ALLOWED_ATTRS = {
-    "a": ["href", "title", "target", "rel"],
-    "img": ["src", "alt", "title", "width", "height"],
-    "iframe": ["src", "width", "height", "frameborder", "allowfullscreen"],
-    "video": ["src", "controls", "width", "height", "poster"],
-    "audio": ["src", "controls"],
-    "source": ["src", "type"],
-    "td": ["colspan", "rowspan"],
-    "th": ["colspan", "rowspan", "scope"],
-    "table": ["border", "cellpadding", "cellspacing"],
-    "span": ["class", "style"],
-    "div": ["class", "style"],
-    "p": ["class", "style"],
+# Attributes kept anywhere: they tell readers and screen readers about the text.
+ANY_TAG_ATTRS = {"title", "lang", "dir"}
+# Attributes that only work on some tags: where a link or medium is, how a player shows it, how cells span.
+# Styles and classes go, since they belong to the system that the page came from.
+ATTR_TAGS = {
+    "href": {"a"},
+    "src": {"img", "iframe", "video", "audio", "source"},
+    "poster": {"video"},
+    "type": {"source"},
+    "alt": {"img"},
+    "controls": {"video", "audio"},
+    "allowfullscreen": {"iframe"},
+    "width": {"img", "video", "iframe"},
+    "height": {"img", "video", "iframe"},
+    "start": {"ol"},
+    "scope": {"th"},
+    "colspan": {"th", "td"},
+    "rowspan": {"th", "td"},
 }
 _URL_ATTRS = ("href", "src", "poster")
 _VOID = {"br", "hr", "img", "source"}
@@ -905,10 +857,9 @@ class _Sanitizer(HTMLParser):
         self.allowed = set(ALLOWED_TAGS)
 
     def _attrs(self, tag, attrs):
-        keep = ALLOWED_ATTRS.get(tag, [])
         parts = []
         for k, v in attrs:
-            if k not in keep or k.startswith("on"):
+            if k not in ANY_TAG_ATTRS and tag not in ATTR_TAGS.get(k, ()):
                 continue
             v = v or ""
             if k in _URL_ATTRS and re.sub(r"[\s\x00-\x1f]", "", v).lower().startswith(("javascript:", "vbscript:", "data:text")):

@@ -26,9 +26,15 @@ def py_strip(col) -> Column:
     return F.regexp_replace(_c(col), rf"^{WS}+|{WS}+$", "")
 
 
-def collapse_ws(col) -> Column:
-    """Every whitespace run becomes one space, then strip."""
-    return py_strip(F.regexp_replace(_c(col), rf"{WS}+", " "))
+def utf8_text(content) -> Column:
+    """Text of UTF-8 bytes, null when they are not valid UTF-8."""
+    return F.try_validate_utf8(_c(content).cast("string"))
+
+
+def one_line(col) -> Column:
+    """Text without line breaks and runs of spaces: the pieces between them, stripped and joined by one space."""
+    pieces = F.transform(F.split(_c(col), r"\R| {2,}"), py_strip)
+    return F.array_join(F.filter(pieces, lambda piece: piece != ""), " ")
 
 
 def file_name(path) -> Column:
@@ -162,10 +168,6 @@ def pct_half_even(num, den) -> Column:
             .otherwise(F.lit(0))).cast("int")
 
 
-def nullif_empty(col) -> Column:
-    return F.when(_c(col) == "", F.lit(None)).otherwise(_c(col))
-
-
 def blank(col) -> Column:
     """Null, empty, or whitespace only."""
     return F.coalesce(py_strip(_c(col)) == "", F.lit(True))

@@ -94,7 +94,6 @@ QUESTION_LABELS = {
     "ordering_question": "ordering",
 }
 # Target status by source workflow state.
-STATUS_LABELS = {"active": "published", "unpublished": "draft", "deleted": "archived"}
 
 SUBMISSION_TYPES = ["online_text_entry", "online_url", "online_upload", "online_quiz",
                     "media_recording", "external_tool", "none"]

@@ -29,11 +29,6 @@ def current_job_status(job_events: DataFrame) -> DataFrame:
         F.count_distinct("seq").alias("events"))
 
 
-def scale_stage_progress(p) -> F.Column:
-    """Stage progress (0-100) scaled into the job's 10-95 band."""
-    return (F.lit(10) + F.floor(p * 0.85)).cast("int")
-
-
 def _checksum(col) -> F.Column:
     c = F.lower(F.col(col))
     return F.when(c.rlike(r"^[0-9a-f]{64}$"), c)

@@ -220,11 +220,6 @@ def build_manual_tasks(docs: DataFrame, store_listing: DataFrame, cdn: str = DEF
                         F.col("first.source").alias("source"))
 
 
-def item_links(items: DataFrame, content_col: str = "content") -> DataFrame:
-    """Link table of item HTML: input rows plus ``ord, tag, link, text, offset, length``."""
-    return items.select("*", F.inline_outer(link_table_udf(F.col(content_col))))
-
-
 def asset_ref_filter(link, cdn: str = DEFAULT_CDN) -> F.Column:
     """Keep references that must be migrated: skip empty, data:, mailto:, # and CDN
     URLs; keep http URLs only with an uploadable extension."""

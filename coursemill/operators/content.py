@@ -17,7 +17,7 @@ from coursemill.functions.markup import (clean_bytes_udf, html_fallback_udf, par
                                          parse_orphan_xml_udf, parse_questions_udf, parse_quiz_udf,
                                          parse_weblink_udf, parse_xml_page_udf, title_from_stem_udf,
                                          title_underscore_udf)
-from coursemill.functions.text import file_name, file_stem, parent_dir, py_strip
+from coursemill.functions.text import file_name, file_stem, html_escape, parent_dir, py_strip
 from coursemill.functions.vocab import SUBMISSION_TYPES
 from coursemill.operators.issues import issue
 from coursemill.sources.archives import member_contents
@@ -277,11 +277,24 @@ def extract_slide_decks(parsed: DataFrame) -> DataFrame:
             .select("package_id", "resource_id", "slide_no", "page_title", "title", "body_text", "notes"))
 
 
+def slides_html(slides) -> F.Column:
+    """A deck as HTML: a section per slide with its title, a paragraph for each line of text, and the notes."""
+    def element(tag, text):
+        return F.when(py_strip(text) != "", F.concat(F.lit(f"<{tag}>"), html_escape(py_strip(text)), F.lit(f"</{tag}>")))
+
+    def section(slide):
+        lines = F.transform(F.split(slide["body_text"], "\n"), lambda line: element("p", line))
+        return F.concat(F.lit("<section>"),
+                        F.concat_ws("", element("h2", slide["title"]), lines, element("aside", slide["notes"])),
+                        F.lit("</section>"))
+    return F.array_join(F.transform(slides, section), "\n")
+
+
 def deck_pages(parsed: DataFrame) -> DataFrame:
     """One content page per readable deck."""
     return parsed.filter(F.col("p.ok")).select(
         "package_id", F.col("resource_id").alias("identifier"),
-        _stem_title_underscores("rel_path").alias("title"), F.col("p.page_html").alias("body"), "rel_path")
+        _stem_title_underscores("rel_path").alias("title"), slides_html("p.slides").alias("body"), "rel_path")
 
 
 def deck_issues(parsed: DataFrame) -> DataFrame:
@@ -313,7 +326,7 @@ def recover_orphan_pages(package_files: DataFrame, orphans: DataFrame) -> DataFr
             .filter(F.col("p.ok"))
             .select("package_id", ident.alias("identifier"),
                     _stem_title_underscores("rel_path").alias("title"),
-                    F.col("p.page_html").alias("body"), F.col("rel_path").alias("source_file")))
+                    slides_html("p.slides").alias("body"), F.col("rel_path").alias("source_file")))
     return xml.unionByName(html).unionByName(deck)
 
 

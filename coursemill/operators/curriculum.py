@@ -15,7 +15,7 @@ from coursemill.functions.text import course_code, department, py_strip, slugify
 from coursemill.functions.vocab import QUESTION_LABELS
 
 ZERO_ID = "0" * 24
-DEFAULT_SUFFIX = " — imported from Canvas LMS"
+DEFAULT_SUFFIX = " (migrated course)"
 PLACEHOLDER_IMAGE = "https://placehold.co/600x400?text=Course+Image"
 
 

@@ -273,7 +273,3 @@ def read_workspace_table(spark: SparkSession, ws: str, name: str) -> DataFrame |
     paths = [f"{ws}/batches/{b}/{name}" for b in list_dirs(spark, f"{ws}/batches")
              if complete(spark, f"{ws}/batches/{b}/{name}")]
     return spark.read.parquet(*paths) if paths else None
-
-
-def issues_columns() -> list[str]:
-    return list(ISSUE_COLUMNS)

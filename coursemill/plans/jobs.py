@@ -131,10 +131,10 @@ def audit_modules(spark, base) -> DataFrame:
 
 
 def extract_cartridge_outline(spark, base) -> DataFrame:
-    from coursemill.functions.markup import decode_udf
+    from coursemill.functions.text import utf8_text
     c = _c(spark, base)
     text = (AR.member_contents(c.package_files, F.lower("rel_path").rlike(r"\.(html|htm|xml)$"))
-            .select("package_id", "rel_path", decode_udf("content").alias("text")))
+            .select("package_id", "rel_path", utf8_text("content").alias("text")))
     return MA.extract_cartridge_outline(c.manifests, c.shredded.resources, text)
 
 
@@ -528,27 +528,31 @@ def union_questions(spark, base) -> DataFrame:
 
 
 def check_xml_conformance(spark, base, xsd_path: str | None = None) -> DataFrame:
-    from coursemill.operators.conformance import MANIFEST_XSD, check_xml_conformance as run
+    from coursemill.operators.conformance import COURSE_XSD, check_xml_conformance as run
     from coursemill.plans.ingest import write_text
     from coursemill.session import run_token, work_path
     if xsd_path is None:
-        xsd_path = write_text(spark, work_path(spark, "xsd", run_token("manifest"), "manifest.xsd"), MANIFEST_XSD)
+        xsd_path = write_text(spark, work_path(spark, "xsd", run_token("course"), "course.xsd"), COURSE_XSD)
+        return run(_c(spark, base).package_files, xsd_path, ignore_namespaces=True)
     return run(_c(spark, base).package_files, xsd_path)
 
 
 def rewrite_internal_links(spark, base) -> DataFrame:
-    from coursemill.operators.links import page_link_map, rewrite_internal_links as run
-    pages = _c(spark, base).table("api_wiki_pages").filter(F.col("body").isNotNull())
-    return run(pages, page_link_map(API.normalize_api_pages(pages, _c(spark, base).table("api_courses"))))
+    from coursemill.operators.links import item_link_map, page_link_map, rewrite_internal_links as run
+    c = _c(spark, base)
+    pages = c.table("api_wiki_pages")
+    targets = (page_link_map(API.normalize_api_pages(pages, c.table("api_courses")))
+               .unionByName(item_link_map(c.table("api_modules"))))
+    return run(pages.filter(F.col("body").isNotNull()), targets)
 
 
 def mirror_remote_assets(spark, base, allowed_hosts=()) -> DataFrame:
     from coursemill.operators.links import mirror_remote_assets as run, remote_asset_urls
-    from coursemill.functions.markup import decode_udf
+    from coursemill.functions.text import utf8_text
     from coursemill.session import run_token, work_path
     c = _c(spark, base)
     html = (c.table("api_wiki_pages").select(F.col("body").alias("html"))
             .unionByName(AR.member_contents(c.package_files, F.lower("rel_path").rlike(r"\.html?$"))
-                         .select(decode_udf("content").alias("html")))
+                         .select(utf8_text("content").alias("html")))
             .filter(F.col("html").isNotNull()))
     return run(remote_asset_urls(html), work_path(spark, "mirror", run_token(c.base)), allowed_hosts)

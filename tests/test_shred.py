@@ -182,7 +182,8 @@ def test_slide_deck(spark):
     slides = rows(c.shredded.slides, "slide_no", "page_title", "title", "body_text")
     assert slides == [(1, "My Deck", "", "Only body"), (2, "My Deck", "Two", "x < y\nz")]
     page = c.shredded.deck_pages.collect()[0]["body"]
-    assert "<ul><li>x &lt; y</li><li>z</li></ul>" in page and 'id="slide-2"' in page
+    assert page == ("<section><p>Only body</p></section>\n"
+                    "<section><h2>Two</h2><p>x &lt; y</p><p>z</p></section>")
     assert any(r["error_type"] == "PPTX_PARSE_ERROR" for r in c.shredded.issues.collect())
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from coursemill.functions import markup
-from coursemill.functions.text import (attach_size_label, course_code, department, file_ext, file_stem,
+from coursemill.functions.text import (attach_size_label, course_code, department, file_ext, file_stem, one_line,
                                        pct_half_even, report_size_label, slugify, week_label)
 
 
@@ -51,11 +51,14 @@ def test_half_even_percent(spark):
     assert [r[0] for r in df.select(pct_half_even("p", "t")).collect()] == [12, 57, 0, 50]
 
 
-def test_clean_and_plain_text():
+def test_clean_and_plain_text(spark):
     assert markup.clean("a&nbsp;&amp;lt;\n\nb") == "a &lt; b"
     assert markup.clean(None) == ""
-    assert markup.plain_text("<p>a</p><p>b</p><script>x</script>") == "ab"
-    assert markup.plain_text("<style>p{}</style>one  two\nthree") == "one two three"
+    assert markup.visible_text("<p>a</p><p>b</p><script>x</script>") == "ab"
+    assert markup.visible_text("<style>p{}</style>a &amp; b") == "a & b"
+    assert markup.visible_text(None) == ""
+    for text, line in [("one  two\nthree", "one two three"), (" a\tb \r\n\n \u00a0 c   ", "a\tb c"), ("", ""), (" \n ", "")]:
+        assert _one(spark, one_line, text) == line
 
 
 def test_link_rows_offsets():
@@ -70,4 +73,14 @@ def test_sanitize_keeps_text_and_drops_tags():
     doc = '<div onclick="x()"><script>bad()</script><b>Bold</b><form>in</form><a href="javascript:alert(1)">l</a></div>'
     safe = markup.sanitize(doc)
     assert "<script" not in safe and "<form" not in safe and "onclick" not in safe and "javascript" not in safe
-    assert markup.plain_text(safe) == markup.plain_text(doc)
+    assert markup.visible_text(safe) == markup.visible_text(doc)
+    assert markup.sanitize('<img src="a.png" alt="A" style="x"><p class="c" lang="fr">t</p>') == (
+        '<img src="a.png" alt="A"><p lang="fr">t</p>')
+
+
+def test_text_of_files_of_unknown_kind():
+    found = markup.orphan_xml_record(b"<doc><p>last</p><name>N</name><h1> </h1><h1>Head</h1><body>first</body></doc>")
+    assert (found["title"], found["body"]) == ("Head", "first last")
+    assert markup.orphan_xml_record(b"<doc>only loose text</doc>")["body"] == "<p>only loose text</p>"
+    assert markup.orphan_xml_record(b"<doc>short</doc>")["body"] == ""
+    assert not markup.orphan_xml_record(b"<doc>")["ok"]
