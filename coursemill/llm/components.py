@@ -14,7 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Two steps take turns until nothing changes: every id gives its larger neighbours its
     smallest neighbour, then its smaller ones. Paths shrink by half or more each
     time, so the number of turns grows with the logarithm of the longest path. Each
-    turn is written, and only a count comes to the driver.
+    turn is written, and only a count comes to the driver. Smallest neighbours are
+    written before they are joined: Spark splits the many links of one id over tasks
+    only if neither side of the join is aggregated in the same stage.
     """
     def both(edges: DataFrame) -> DataFrame:
         return edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -25,11 +27,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         # Larger neighbours of an id move to the smallest of it and its neighbours.
         all_ways = both(edges)
-        smallest = all_ways.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = (all_ways.filter("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .filter("a != b").distinct())
+        smallest = keep(all_ways.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "smallest")
+        large = keep(all_ways.filter("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                     .filter("a != b").distinct(), "large")
         # Now smaller ones, and the id itself.
-        smallest = large.groupBy("a").agg(F.min("b").alias("low"))
+        smallest = keep(large.groupBy("a").agg(F.min("b").alias("low")), "smallest")
         small = large.join(smallest, "a")
         edges = keep(small.select(F.col("b").alias("a"), F.col("low").alias("b"))
                      .unionByName(smallest.select("a", F.col("low").alias("b"))).filter("a != b").distinct(), "links")
