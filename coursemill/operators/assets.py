@@ -31,7 +31,7 @@ def item_refs(curriculum_items: DataFrame, cdn: str = DEFAULT_CDN) -> DataFrame:
     it = (curriculum_items.select("package_id", "module_pos", "item_pos",
                                   expand_filebase_col(F.col("content"), LOCAL_BASE).alias("html"))
           .filter(F.col("html").isNotNull()))
-    links = it.select("package_id", "module_pos", "item_pos", "html", F.inline(link_table_udf("html")))
+    links = it.select("package_id", "module_pos", "item_pos", F.inline(link_table_udf("html")))
     return links.filter(asset_ref_filter(F.col("link"), cdn))
 
 
@@ -102,36 +102,29 @@ def attach_manifest_files(resources: DataFrame, files: DataFrame, items: DataFra
                     "rel_path"))
 
 
-def _substrings(col, lengths=None) -> F.Column:
-    """Every substring of ``col`` (or only those whose length is in ``lengths``)."""
-    n = F.length(col)
-    lens = F.sequence(F.lit(1), n) if lengths is None else F.filter(lengths, lambda l: l <= n)
-    return F.flatten(F.transform(lens, lambda l: F.transform(F.sequence(F.lit(1), n - l + 1),
-                                                             lambda j: col.substr(j, l))))
+def _occurring(texts: DataFrame, key: str, parts: DataFrame, part_key: str) -> DataFrame:
+    """Join ``texts`` with the ``parts`` of their package whose key occurs inside theirs.
+
+    From each place in a key, the pieces that are as long as some part's key are
+    joined with the parts. So rows grow with the length of a key, not with its
+    square, and none holds more than one piece for each length.
+    """
+    lengths = parts.groupBy("package_id").agg(F.collect_set(F.length(part_key)).alias("_lengths"))
+    places = (texts.join(lengths, "package_id")
+              .withColumn("_at", F.explode(F.sequence(F.lit(1), F.length(key))))
+              .withColumn("_rest", F.col(key).substr(F.col("_at"), F.array_max("_lengths")))
+              .drop(key, "_at"))
+    pieces = F.transform(F.filter("_lengths", lambda n: n <= F.length("_rest")),
+                         lambda n: F.col("_rest").substr(F.lit(1), n))
+    return (places.withColumn(part_key, F.explode(pieces)).drop("_rest", "_lengths")
+            .join(parts, ["package_id", part_key]).select("package_id", "resource_id", "pos"))
 
 
 def _containment_matches(resources: DataFrame, keys: DataFrame) -> DataFrame:
     """(package_id, resource_id, pos) where a resource's key ``skey`` contains an
-    item key ``tkey`` of the same package, or is contained in one.
-
-    Both directions are equi-joins on substrings: each unmatched resource key is
-    expanded into its substrings (joined to the item keys), and each item key
-    into its substrings of the lengths that the package's unmatched resource
-    keys have (joined to those keys). Rows grow with key length, never with the
-    number of items times resources of a package.
-    """
+    item key ``tkey`` of the same package, or is contained in one. A match may repeat."""
     r = resources.select("package_id", "resource_id", "skey").distinct()
-    inside = (r.select("package_id", "resource_id", F.explode(F.array_distinct(_substrings(F.col("skey"))))
-                       .alias("tkey"))
-              .join(keys, ["package_id", "tkey"])
-              .select("package_id", "resource_id", "pos"))
-    lengths = r.groupBy("package_id").agg(F.collect_set(F.length("skey")).alias("_lens"))
-    around = (keys.join(lengths, "package_id")
-              .select("package_id", "pos",
-                      F.explode(F.array_distinct(_substrings(F.col("tkey"), F.col("_lens")))).alias("skey"))
-              .join(r, ["package_id", "skey"])
-              .select("package_id", "resource_id", "pos"))
-    return inside.unionByName(around)
+    return _occurring(r, "skey", keys, "tkey").unionByName(_occurring(keys, "tkey", r, "skey"))
 
 
 def member_digests(package_files: DataFrame, wanted: DataFrame) -> DataFrame:

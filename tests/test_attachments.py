@@ -81,3 +81,11 @@ def test_tiers_match_all_pairs_answer(spark):
     expected = _expected(resources, files, items)
     assert {t for _, _, t, _, _ in expected} >= {1, 2, 3, 4}
     assert got == expected
+
+
+def test_very_long_title(spark):
+    items = [("p", 0, 0, "i0", None, "start"), ("p", 1, 0, "i1", None, "ab" * 5000 + "syllabus" + "cd" * 5000)]
+    files = [("p", "web_resources/Syllabus.pdf", 10)]
+    got = attach_manifest_files(spark.createDataFrame([("p", "r", files[0][1], True)], RES_SCHEMA),
+                                spark.createDataFrame(files, FILES_SCHEMA), spark.createDataFrame(items, ITEMS_SCHEMA))
+    assert [(r["tier"], r["module_pos"]) for r in got.collect()] == [(3, 1)]
