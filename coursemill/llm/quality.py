@@ -10,6 +10,7 @@ Spark adds up, so training needs no sample.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,23 +40,16 @@ def statistics(text: str | None) -> list[float]:
     n = len(data) + 1
     words = data.split()
     sizes = np.fromiter(map(len, words), np.int64, len(words))
-    distinct = set(words)
+    counts = Counter(words)
     doubled = np.count_nonzero((codes[1:] == codes[:-1]) & (_KIND[codes[1:]] == 2))
     w = len(words) + 1
     return [np.log1p(n), *np.sqrt(kinds[1:6] / n), np.log1p(sizes.mean() if len(words) else 0),
             # Longer texts repeat more words; by this power, ordinary texts of all lengths are alike.
-            np.log((len(distinct) + 1) / w ** 0.85),
-            np.sqrt(_most_common(words) / w), np.sqrt(np.count_nonzero(sizes > 20) / w),
+            np.log((len(counts) + 1) / w ** 0.85),
+            np.sqrt(max(counts.values(), default=0) / w), np.sqrt(np.count_nonzero(sizes > 20) / w),
             np.log1p(n / (data.count(b"\n") + 1)), np.sqrt(doubled / w)]
 
 
-def _most_common(words: list[bytes]) -> int:
-    """How often the most common of some words spread over the text occurs, as a count in the whole text."""
-    if not words:
-        return 0
-    return max(words.count(w) for w in set(words[:: max(1, len(words) // 8)]))
-
-
 def text_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the ``statistics`` (array of doubles) of every row."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

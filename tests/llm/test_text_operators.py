@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coursemill.llm.licenses import find_licenses
 from coursemill.llm.mixing import mix
-from coursemill.llm.quality import accept, score_quality
+from coursemill.llm.quality import STATISTICS, accept, score_quality, statistics
 from coursemill.llm.sharding import shard
 from coursemill.llm.shingle_join import join_similar
 from coursemill.llm.surrogates import replace_personal_data
@@ -71,6 +71,13 @@ def test_quality_separates_held_out_texts(spark):
     assert score_quality(documents(spark, []), labels).count() == 0
 
 
+def test_most_common_word_is_that_of_the_whole_text():
+    text = [f"w{i}" for i in range(200)]
+    text[1::40] = ["often"] * 5
+    found = statistics(" ".join(text))[STATISTICS.index("most_common_word")]
+    assert found == pytest.approx((5 / 201) ** 0.5)
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rows = [(i, ["b", "a", None, "c"][i % 4], " ".join(words(i, 1 + i % 30))) for i in range(2000)] + [(3000, "a", None)]
     docs = documents(spark, rows)
