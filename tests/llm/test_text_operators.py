@@ -1,6 +1,7 @@
 """Operators on texts against plain Python over small rows."""
 
 import random
+from importlib import resources
 from itertools import combinations
 
 import pytest
@@ -118,6 +119,33 @@ def test_licences_are_found_in_any_spelling(spark):
     assert found == {(1, 0, "MIT"), (1, 3, "MIT"), (2, 0, "Apache-2.0"), (3, 2, "CC-BY-NC-4.0")}
 
 
+def test_long_licence_texts_and_file_headers_are_found(spark):
+    names = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "Unlicense", "CC0-1.0"]
+    files = resources.files("coursemill.llm").joinpath("license_texts")
+    whole = [files.joinpath(f"{name}.txt").read_text(encoding="utf-8") for name in names]
+    names += ["Apache-2.0", "BSD-3-Clause"]  # with other line breaks
+    whole += ["\n\n".join(" ".join(p.split()) for p in whole[i].split("\n\n")) for i in (0, 6)]
+    apache = """# Copyright 2020 Someone
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+
+import os"""
+    gnu = """/* This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version
+ * 2 of the License, or (at your option) any later version.
+ */
+int x;"""
+    rows = [(i, "a", t) for i, t in enumerate(whole)] + [(100, "a", apache), (101, "a", gnu)]
+    found = {(r["doc_id"], r["line"], r["license"]) for r in find_licenses(documents(spark, rows)).collect()}
+    assert {x for x in found if x[1] == 0} == {(i, 0, name) for i, name in enumerate(names)}
+    assert {x for x in found if x[0] >= 100} == {(100, 3, "Apache-2.0"), (101, 1, "GPL-2.0-or-later")}
+
+
 def test_surrogates_keep_type_and_identity(spark):
     # All persons, addresses and numbers are made up for this test.
     rows = [(1, "a", "Mr. Smith wrote to jo.doe@mail.example and JO.DOE@MAIL.EXAMPLE from 10.1.2.33."),
