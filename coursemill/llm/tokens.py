@@ -69,7 +69,7 @@ class TextEncoder:
     So the ids of a text are those of its words (parts from one such place to the
     next), and the tokenizer needs to see each word only once. Words are told
     apart by 64-bit hashes computed for many words at a time. Tokenizers of other
-    kinds get whole texts. Strings of special tokens in a text are ordinary text.
+    kinds get whole texts, and so do all for texts that contain an added token.
     """
 
     def __init__(self, definition: str):
@@ -77,10 +77,12 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         split = json.loads(self.tokenizer.pre_tokenizer.__getstate__()) if self.tokenizer.pre_tokenizer else {}
         self.by_word = (self.tokenizer.normalizer is None and split.get("type") == "ByteLevel"
-                        and split.get("use_regex", True) and not split.get("add_prefix_space"))
+                        and split.get("use_regex", True) and not split.get("add_prefix_space")
+                        # New words are encoded in one text; no added token may span two of them.
+                        and not any(c.isspace() for token in self.added for c in token))
         vocabulary = self.tokenizer.get_vocab()
         self.vocabulary_size = max(vocabulary.values()) + 1
         self.bytes_of = np.zeros(self.vocabulary_size, np.int64)
@@ -101,9 +103,25 @@ class TextEncoder:
         the end as last entry). A null text has no ids."""
         texts = texts.cast(pa.large_string()).fill_null("")
         if not self.by_word:
-            found = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            bounds = np.cumsum([0, *(len(x.ids) for x in found)])
-            return np.fromiter((i for x in found for i in x.ids), np.uint32, bounds[-1]), bounds
+            return self._encode_whole(texts)
+        whole = np.zeros(len(texts), bool)
+        for token in self.added:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        if not whole.any():
+            return self._encode_by_word(texts)
+        ids, bounds = self._encode_by_word(pc.if_else(pa.array(whole), "", texts))
+        whole_ids, whole_bounds = self._encode_whole(texts.filter(pa.array(whole)))
+        lengths = np.diff(bounds)
+        lengths[whole] = np.diff(whole_bounds)
+        ids = np.insert(ids, np.repeat(bounds[:-1][whole], lengths[whole]), whole_ids)
+        return ids, np.concatenate([[0], np.cumsum(lengths)])
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        bounds = np.cumsum([0, *(len(x.ids) for x in found)])
+        return np.fromiter((i for x in found for i in x.ids), np.uint32, bounds[-1]), bounds
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:][: len(texts) + 1]
         text = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]: offsets[-1]]
         offsets = offsets - offsets[0]

@@ -13,19 +13,19 @@ from coursemill.llm.token_files import Frequencies, decode_block, encode_block,
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, start string, length string, offset string"
 ROWS = [(7, "Ends in space  ", "", "", ""), (3, None, "", "", ""), (1, "", "", "", ""), (5, "It's 3.14, n'est-ce pas ?\n\n  été  　x", "", "", ""),
-        (9, "word and word " * 2000, "", "", ""), (9, "again", "", "", ""), (None, "no id", "", "", ""), (4, "x" * 5000, "", "", "")]
+        (9, "word and word " * 2000, "", "", ""), (9, "again", "", "", ""), (None, "no id", "", "", ""), (4, "x" * 5000, "", "", ""),
+        (8, "one <|endoftext|> two", "", "", ""), (10, "<|endoftext|>" * 3, "", "", "")]
 
 
 @pytest.fixture(scope="module")
 def ids():
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     return lambda text, end: np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [end], "<u4")
 
 
 def test_token_files_round_trip(spark, ids):
     found = sorted(token_digests(spark.createDataFrame(ROWS, SCHEMA), TOKENIZER, 2).collect(), key=lambda r: r["start"])
-    assert [r["doc_id"] for r in found] == [None, 1, 3, 4, 5, 7, 9, 9]
+    assert [r["doc_id"] for r in found] == [None, 1, 3, 4, 5, 7, 8, 9, 9, 10]
     assert sorted((r["n_tokens"], r["ids_crc32"]) for r in found) == sorted(
         (len(i), zlib.crc32(i)) for i in (ids(r[1], 2) for r in ROWS))
     start = 0
