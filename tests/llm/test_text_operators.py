@@ -161,6 +161,19 @@ def test_surrogates_keep_type_and_identity(spark):
     assert first[1].endswith("ldo") and new[2].endswith("нова") and 'token = "' in new[3]
 
 
+def test_further_mentions_of_a_name_agree(spark):
+    # All persons, addresses and numbers are made up for this test.
+    rows = [(1, "a", "Mr John Smith came. John Smith sat; Smith's dog and Mr Smith left."), (2, "a", "Dr Weber, Mr J. Q. Miller and Prof. Anna Maria van Berg"),
+            (3, "a", "from 2001:db8:0:1::7f or fe80::1, call 030 1234567 or 555.123.4567"), (4, "a", "Smith alone, at 12:30:45, std::vector")]
+    new = {r["doc_id"]: r["text"] for r in replace_personal_data(documents(spark, rows), "key").collect()}
+    first, last = new[1].split()[1:3]
+    last = last.strip(".")
+    assert new[1] == f"Mr {first} {last} came. {first} {last} sat; {last}'s dog and Mr {last} left." and "Smith" not in new[1]
+    for secret in ("Weber", "Miller", "Anna", "Maria", "Berg", "J. Q.", "0:1::7f", "fe80", "1234567", "555.123"):
+        assert secret not in new[2] + new[3]
+    assert new[4] == rows[3][2]
+
+
 def test_each_address_has_its_own_surrogate(spark):
     rows = [(i, "a", f"from 10.0.{i // 200}.{i % 200} to") for i in range(3000)]
     new = replace_personal_data(documents(spark, rows), "key")
