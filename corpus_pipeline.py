@@ -27,13 +27,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id, once.
-    Rows without a doc_id go, since none can stand for them."""
-    chosen = keep(join_similar(docs, 0.8).filter("kept").groupBy("doc_id").agg(F.count("*").alias("_rows")), "kept")
-    rows = docs.join(chosen.hint("merge"), "doc_id")
-    if not chosen.filter("_rows > 1").isEmpty():
-        rows = rows.dropDuplicates(["doc_id"])
-    return rows.select(*docs.columns)
+    """One document of each group of near duplicates: the one with the smallest doc_id, if any has one.
+
+    Rows are told apart by a number of their own, so texts without a doc_id, or several under one,
+    are compared like all others. Texts without words stay, once for each doc_id.
+    """
+    rows = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    alike = join_similar(rows.select(F.col("_row").alias("doc_id"), "text"), 0.8).select(F.col("doc_id").alias("_row"), "class_id")
+    repeated = F.col("doc_id").isNotNull() & ~F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    ids = rows.select("_row", "doc_id", F.when(repeated, F.col("doc_id")).alias("_wordless"))
+    chosen = (alike.join(ids.hint("merge"), "_row")
+              .groupBy("_wordless", F.when(F.col("_wordless").isNull(), F.col("class_id")).alias("_class"))
+              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("_none"), "doc_id", "_row"))["_row"].alias("_row")))
+    return rows.join(keep(chosen.select("_row"), "kept").hint("merge"), "_row").select(*docs.columns)
 
 
 def replace_personal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,10 +51,13 @@ def replace_personal(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as often as the mix takes them: one and a half times the words, sources at 3, 1 and 2 in turn."""
-    copies = keep(mix(docs, weights=[3, 1, 2], share=1.5).filter("copies > 0")
-                  .groupBy("doc_id").agg(F.max("copies").alias("_copies")), "copies")
-    return (docs.join(copies.hint("merge"), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
-            .select(*docs.columns))
+    # A text without a doc_id is drawn by its own hash.
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    copies = keep(mix(keyed.select(F.col("_key").alias("doc_id"), "source", "text"), weights=[3, 1, 2], share=1.5)
+                  .filter("copies > 0").groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"))
+                  .agg(F.max("copies").alias("_copies")), "copies")
+    return (keyed.join(copies.hint("merge"), (F.col("_key") == F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

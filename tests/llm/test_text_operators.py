@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from coursemill.llm.licenses import find_licenses
 from coursemill.llm.mixing import mix
 from coursemill.llm.quality import STATISTICS, accept, score_quality, statistics
@@ -60,6 +61,17 @@ def test_repeated_rows_are_one_document(spark):
     assert sorted((r["doc_id"], r["n_links"], r["class_id"]) for r in found) == [(1, 1, 1)] + [(2, 1, 1)] * 3
 
 
+def test_documents_without_an_id_of_their_own_stay(spark):
+    texts = [" ".join(words(i, 50)) for i in range(5)]
+    rows = [(None, "a", texts[0]), (None, "a", texts[1]), (7, "a", texts[2]), (7, "a", texts[3]), (8, "a", texts[4]),
+            (9, "a", texts[4]), (None, "a", texts[4]), (3, None, ""), (3, None, "")]
+    once = corpus_pipeline.keep_one_of_each(spark, documents(spark, rows), "")
+    expected = {(i, t) for i, _, t in rows[:5] + rows[7:8]}
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in once.collect()) == sorted((i or 0, t) for i, t in expected)
+    mixed = corpus_pipeline.mix_by_source(spark, documents(spark, rows[:5]), "")
+    assert {(r["doc_id"], r["text"]) for r in mixed.collect()} == {(i, t) for i, _, t in rows[:5]}
+
+
 def test_quality_separates_held_out_texts(spark):
     rows = [(i, "a", " ".join(words(i, 80)) if i % 2 else "BUY!!! NOW!!! " * 40) for i in range(400)]
     labels = spark.createDataFrame([(i, i % 2, "") for i in range(400)] + [(None, 1, ""), (9999, None, "")],
