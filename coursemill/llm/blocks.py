@@ -19,11 +19,12 @@ BLOCK = 512
 
 
 def compare_in_groups(members: DataFrame, sizes: DataFrame, linked: Callable[[pa.Table], np.ndarray],
-                      weight: str | None = None, block: int = BLOCK) -> DataFrame:
+                      weight: str | None = None, block: int = BLOCK, contents: DataFrame | None = None) -> DataFrame:
     """Links among the members of each group.
 
     ``members`` has ``group``, a distinct ``id`` in it and what ``linked`` needs;
-    ``sizes`` has ``group`` and ``members``, its size. ``linked`` gets the rows of
+    ``sizes`` has ``group`` and ``members``, its size. Wide columns that depend on ``id``
+    alone belong in ``contents`` (id, ...): they join last and are shuffled only once. ``linked`` gets the rows of
     one unit of work and returns a symmetric boolean matrix. Returns, for each unit
     and each of its linked members, ``id``, ``links`` (how many others, or the sum
     of their ``weight``) and ``root`` (the smallest id that links in the unit reach).
@@ -33,6 +34,8 @@ def compare_in_groups(members: DataFrame, sizes: DataFrame, linked: Callable[[pa
     units = (sized.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
              .withColumn("_one", F.least("_own", "_other")).withColumn("_two", F.greatest("_own", "_other"))
              .withColumn("_unit", F.xxhash64("group", "_one", "_two")).drop("members", "_blocks", "_other"))
+    if contents is not None:
+        units = units.join(contents, "id")
 
     def compare(table: pa.Table) -> pa.RecordBatch | None:
         links = linked(table)
