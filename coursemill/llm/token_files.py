@@ -24,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursemill.llm.stages import new_folder, remove
-from coursemill.llm.tokens import encoder, share_tokenizer, small_batches
+from coursemill.llm.tokens import encoder, ids_crc32, share_tokenizer, small_batches
 
 #: Interleaved coders of a block, and steps from one checkpoint to the next.
-LANES, CHECKPOINT_STEPS = 1024, 256
-#: Ids of a block, unless a single document has more.
-BLOCK_TOKENS = 1 << 19
+LANES, CHECKPOINT_STEPS = 1024, 64
+#: Ids of a block, unless a single document has more. A block is one row, so its ids stay well below 1 MB.
+BLOCK_TOKENS = 100_000
+#: Spark's reader holds thousands of rows of a Parquet row group at once, whatever their size; so groups have few blocks.
+ROW_GROUPS = {"parquet.block.row.count.limit": "4", "compression": "none"}
 #: Frequencies add up to two to this power.
 PRECISION = 20
 
@@ -117,14 +119,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Blocks of ids of whole documents, in the order of the rows."""
         part, block = TaskContext.get().partitionId(), 0
+        kind = "<u2" if max(encoder(shared).vocabulary_size - 1, end_id) < 1 << 16 else "<u4"
         doc_ids, lengths, ids = [], [], []
 
         def row() -> pa.RecordBatch:
             return pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int32()), "block": pa.array([block], pa.int32()),
                 "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
-                "lengths": pa.array([lengths], pa.list_(pa.int32())),
-                "ids": pa.array([np.concatenate(ids).astype("<u4").tobytes()], pa.binary())})
+                "lengths": pa.array([lengths], pa.list_(pa.int32())), "n_tokens": pa.array([sum(lengths)], pa.int64()),
+                "ids": pa.array([np.concatenate(ids).astype(kind).tobytes()], pa.binary())})
 
         size = 0
         for batch in small_batches(batches):
@@ -145,21 +148,26 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     ids_folder = new_folder(spark, "ids")
     blocks = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
               .repartitionByRange(*order).sortWithinPartitions(*order)
-              .mapInArrow(gather, "part int, block int, doc_ids array<long>, lengths array<int>, ids binary"))
-    blocks.write.parquet(ids_folder)
+              .mapInArrow(gather, "part int, block int, doc_ids array<long>, lengths array<int>, n_tokens long, ids binary"))
+    blocks.write.options(**ROW_GROUPS).parquet(ids_folder)
     plain = spark.read.parquet(ids_folder)
 
+    def blocks_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """The ids of each block, written in two or four bytes each."""
+        for ids, n in zip(batch.column("ids"), batch.column("n_tokens").to_pylist()):
+            yield np.frombuffer(ids.as_buffer(), f"<u{len(ids.as_buffer()) // n}")
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                own = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+            for ids in blocks_of(batch):
+                own = np.bincount(ids, minlength=len(total))
                 own[: len(total)] += total
                 total = own
         yield pa.RecordBatch.from_pydict({"token": np.flatnonzero(total), "n": total[total > 0]})
 
     # At most one row for each entry of the vocabulary comes to the driver.
-    counts = np.array(plain.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n"))
+    counts = np.array(plain.select("ids", "n_tokens").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n"))
                       .orderBy("token").collect(), np.int64).reshape(-1, 2)
     frequencies = Frequencies.scaled(counts[:, 1])
     spark.createDataFrame(list(zip(counts[:, 0].tolist(), frequencies.tolist())), "token long, frequency long") \
@@ -170,27 +178,26 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         table = None
         for batch in batches:
             table = table or Frequencies(*tables.value)
-            for k, ids in enumerate(batch.column("ids")):
-                ids = np.frombuffer(ids.as_buffer(), "<u4")
+            for k, ids in enumerate(blocks_of(batch)):
                 words, before, states = encode_block(ids, table)
                 one = batch.slice(k, 1)
                 yield pa.RecordBatch.from_arrays(
-                    [one.column(c) for c in ("part", "block", "doc_ids", "lengths")]
-                    + [pa.array([len(ids)]), pa.array([before.tolist()], pa.list_(pa.int64())),
+                    [one.column(c) for c in ("part", "block", "doc_ids", "lengths", "n_tokens")]
+                    + [pa.array([before.tolist()], pa.list_(pa.int64())),
                        pa.array([states.tobytes()], pa.binary()), pa.array([words.tobytes()], pa.binary()),
                        pa.array([zlib.crc32(words)])],
                     ["part", "block", "doc_ids", "lengths", "n_tokens", "steps", "states", "words", "crc32"])
 
     plain.mapInArrow(encode, "part int, block int, doc_ids array<long>, lengths array<int>, n_tokens long, "
                              "steps array<long>, states binary, words binary, crc32 long") \
-        .write.option("compression", "none").parquet(f"{folder}/blocks")
+        .write.options(**ROW_GROUPS).parquet(f"{folder}/blocks")
     remove(spark, ids_folder)
 
 
-def read_token_files(spark: SparkSession, folder: str, value: str = "ids") -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, digests: bool = False) -> DataFrame:
     """Decode token files: one row per document with ``doc_id``, ``start`` (ids of all
     documents before it), ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers).
-    ``value`` may be an SQL expression over ``ids`` that is wanted in their place."""
+    With ``digests``, the tasks that decode return ``ids_crc32``, the checksum of the ids, in their place."""
     blocks = spark.read.parquet(f"{folder}/blocks")
     pairs = np.array(spark.read.parquet(f"{folder}/frequencies").collect(), np.int64).reshape(-1, 2)
     tables = spark.sparkContext.broadcast((pairs[:, 0], pairs[:, 1]))
@@ -208,24 +215,27 @@ def read_token_files(spark: SparkSession, folder: str, value: str = "ids") -> Da
                                    np.frombuffer(cell["states"].as_buffer(), np.uint64), cell["n_tokens"].as_py(), table)
                 lengths = cell["lengths"].values.to_numpy()
                 ends = np.cumsum(lengths, dtype=np.int64)
-                n = len(lengths)
+                n, ids = len(lengths), ids.astype("<u4", copy=False)
+                if digests:
+                    value = pa.array([ids_crc32(ids[a:b]) for a, b in zip(ends - lengths, ends)], pa.int64())
+                else:
+                    value = pa.Array.from_buffers(pa.large_binary(), n, [
+                        None, pa.py_buffer(np.concatenate([[0], ends * 4]).astype(np.int64)), pa.py_buffer(ids)]).cast(pa.binary())
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([cell["part"].as_py()] * n, pa.int32()),
                     "block": pa.array([cell["block"].as_py()] * n, pa.int32()),
                     "doc_id": cell["doc_ids"].values, "start": ends - lengths, "n_tokens": lengths.astype(np.int64),
-                    "ids": pa.Array.from_buffers(pa.large_binary(), n, [
-                        None, pa.py_buffer(np.concatenate([[0], ends * 4]).astype(np.int64)),
-                        pa.py_buffer(ids.astype("<u4"))]).cast(pa.binary())})
+                    name: value})
 
-    documents = blocks.mapInArrow(decode, "part int, block int, doc_id long, start long, n_tokens long, ids binary") \
-        .select("part", "block", "doc_id", "start", "n_tokens", F.expr(value))
+    name, kind = ("ids_crc32", "long") if digests else ("ids", "binary")
+    documents = blocks.mapInArrow(decode, f"part int, block int, doc_id long, start long, n_tokens long, {name} {kind}")
     # Blocks are counted up within their part, and the parts (one for each task that wrote) among themselves.
     within = blocks.select("part", "block", (F.sum("n_tokens").over(Window.partitionBy("part").orderBy("block"))
                                              - F.col("n_tokens")).alias("in_part"))
     parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
     return (documents.join(within.join(parts, "part"), ["part", "block"])
-            .select("doc_id", (F.col("start") + F.col("in_part") + F.col("before")).alias("start"), "n_tokens", documents.columns[-1]))
+            .select("doc_id", (F.col("start") + F.col("in_part") + F.col("before")).alias("start"), "n_tokens", name))
 
 
 def token_digests(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -233,4 +243,4 @@ def token_digests(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     document's place, length and checksum: ``doc_id, start, n_tokens, ids_crc32``."""
     folder = new_folder(docs.sparkSession, "token-files")
     write_token_files(docs, folder, tokenizer, end_id)
-    return read_token_files(docs.sparkSession, folder, "crc32(ids) AS ids_crc32")
+    return read_token_files(docs.sparkSession, folder, digests=True)

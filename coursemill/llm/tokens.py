@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 #: Bytes of text hashed at a time.
 WINDOW_BYTES = 1 << 18
 #: Words and ids that one Python worker remembers at most.
-REMEMBERED_WORDS, REMEMBERED_IDS = 1 << 19, 4_000_000
+REMEMBERED_WORDS, REMEMBERED_IDS = 1 << 21, 8_000_000
 
 _SPACE, _PUNCTUATION, _ALNUM = (np.zeros(256, bool) for _ in range(3))
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -95,7 +95,7 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self.hashes = np.zeros(REMEMBERED_WORDS, np.uint64)
-        self.starts, self.lengths = np.zeros(REMEMBERED_WORDS, np.int64), np.zeros(REMEMBERED_WORDS, np.int32)
+        self.starts, self.lengths = np.zeros(REMEMBERED_WORDS, np.int32), np.zeros(REMEMBERED_WORDS, np.int32)
         self.ids, self.used = np.zeros(REMEMBERED_IDS, np.uint32), 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +160,7 @@ class TextEncoder:
         np.cumsum(self.value[text] * self.power[: len(text)], out=sums[1:])
         hashes = (sums[ends] - sums[starts]) * self.inverse[starts]
         hashes ^= hashes >> np.uint64(29)
-        slots = (hashes * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(45)).astype(np.int64)
+        slots = (hashes * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(65 - REMEMBERED_WORDS.bit_length())).astype(np.int64)
         missing = np.flatnonzero(self.hashes[slots] != hashes)
         new, first, again = np.unique(hashes[missing], return_index=True, return_inverse=True)
         new_ids, new_lengths = self._encode_new(text, starts[missing[first]], ends[missing[first]])
@@ -172,7 +172,7 @@ class TextEncoder:
         pool = self.ids if kept + len(new_ids) <= REMEMBERED_IDS else np.zeros(kept + len(new_ids), np.uint32)
         pool[kept: kept + len(new_ids)] = new_ids
         new_starts = kept + np.cumsum(new_lengths) - new_lengths
-        id_starts, id_lengths = self.starts[slots], self.lengths[slots].astype(np.int64)
+        id_starts, id_lengths = self.starts[slots].astype(np.int64), self.lengths[slots].astype(np.int64)
         id_starts[missing], id_lengths[missing] = new_starts[again], new_lengths[again]
         ids = pool[spans(id_starts, id_lengths)]
         if pool is self.ids:

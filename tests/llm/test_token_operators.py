@@ -8,7 +8,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from coursemill.llm.packing import best_fit_decreasing, pack, token_pieces
-from coursemill.llm.token_files import Frequencies, decode_block, encode_block, token_digests
+from coursemill.llm.token_files import (CHECKPOINT_STEPS, LANES, Frequencies, decode_block, encode_block, read_token_files,
+                                        token_digests, write_token_files)
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, start string, length string, offset string"
@@ -34,6 +35,12 @@ def test_token_files_round_trip(spark, ids):
         start += r["n_tokens"]
 
 
+def test_token_files_return_the_ids(spark, ids, tmp_path):
+    write_token_files(spark.createDataFrame(ROWS, SCHEMA), str(tmp_path), TOKENIZER, 2)
+    assert sorted(bytes(r["ids"]) for r in read_token_files(spark, str(tmp_path)).collect()) == sorted(
+        ids(r[1], 2).tobytes() for r in ROWS)
+
+
 def test_token_files_of_an_empty_table(spark):
     assert token_digests(spark.createDataFrame([], SCHEMA), TOKENIZER, 2).count() == 0
 
@@ -47,7 +54,7 @@ def test_blocks_decode_from_any_checkpoint(n):
     assert (decode_block(words, before, states, n, table) == ids).all()
     for first in range(len(before)):
         part = decode_block(words, before, states, n, table, first, first + 1)
-        assert len(part) and (part == ids[first * 256 * 1024:][: len(part)]).all()
+        assert len(part) and (part == ids[first * CHECKPOINT_STEPS * LANES:][: len(part)]).all()
 
 
 def test_pieces_are_packed_without_gaps(spark, ids):
@@ -73,7 +80,7 @@ def test_pieces_are_packed_without_gaps(spark, ids):
 
 def test_best_fit_takes_the_tightest_room():
     lengths = np.random.default_rng(1).integers(0, 101, 400)
-    sequences, _ = best_fit_decreasing(lengths, 100)
+    sequences, offsets = best_fit_decreasing(lengths, 100)
     rooms, expected = [], {}
     for i in np.argsort(-lengths, kind="stable"):
         fits = [(room, k) for k, room in enumerate(rooms) if room >= lengths[i]]
@@ -84,4 +91,5 @@ def test_best_fit_takes_the_tightest_room():
         expected[i] = room
         rooms[min(fits)[1]] -= lengths[i]
     assert len(set(sequences.tolist())) == len(rooms)
+    assert offsets.tolist() == [100 - expected[i] for i in range(400)]
     assert (np.bincount(sequences, lengths) <= 100).all()
