@@ -11,6 +11,7 @@ from coursemill.llm.licenses import find_licenses
 from coursemill.llm.mixing import mix
 from coursemill.llm.packing import pack, token_pieces
 from coursemill.llm.quality import score_quality
+from coursemill.llm.ranked_search import rank_documents
 from coursemill.llm.sharding import shard
 from coursemill.llm.shingle_join import join_similar
 from coursemill.llm.surrogates import replace_personal_data
@@ -81,3 +82,8 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Links and classes of documents that share four fifths of their five-word runs."""
     return join_similar(_table(spark, folder, "documents"), 0.8)
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for every benchmark item."""
+    return rank_documents(_table(spark, folder, "benchmark"), _table(spark, folder, "documents"), 10)
