@@ -36,7 +36,9 @@ def fingerprint(text: Column) -> Column:
     none = F.array().cast("array<long>")
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "[ \t-\r]+"), lambda w: w != "")
     runs = _with(F.transform(words, lambda w: F.xxhash64(w)), lambda own: F.when(F.size(own) > 0, F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(own) - (WORDS - 1), F.lit(1))), lambda i: F.xxhash64(F.slice(own, i, WORDS)))).otherwise(none))
+        F.sequence(F.lit(0), F.greatest(F.size(own) - WORDS, F.lit(0))),
+        # Places beyond the end are null, which leaves a hash as it is.
+        lambda i: F.xxhash64(*(F.get(own, i + k) for k in range(WORDS))))).otherwise(none))
 
     def bin_of(value: Column) -> Column:
         return F.shiftrightunsigned(value, 64 - _BIN_BITS)
@@ -45,20 +47,29 @@ def fingerprint(text: Column) -> Column:
     filled = _with(F.sort_array(runs), lambda own: F.transform(
         F.filter(own, lambda value, i: (i == 0) | (bin_of(value) != bin_of(F.get(own, i - 1)))),
         lambda value: F.shiftleft(bin_of(value), 8).bitwiseOR(value.bitwiseAND(F.lit(255)))))
-    return _with(filled, lambda own: F.when(F.size(own) > 0, _packed(F.sort_array(F.concat(own, _borrowed(own))))).otherwise(none))
-
-
-def _borrowed(filled: Column) -> Column:
-    """The empty bins, each with the 8 bits of the filled bin that comes first in its own random order."""
-    def borrow(empty: Column) -> Column:
-        # The upper bits are a filled bin's place in the order, the lower ones what it gives.
-        first = F.array_min(F.transform(filled, lambda full: F.xxhash64(empty, F.shiftright(full, 8))
-                                        .bitwiseAND(F.lit(~255)).bitwiseOR(full.bitwiseAND(F.lit(255)))))
-        return F.shiftleft(empty, 8).bitwiseOR(first.bitwiseAND(F.lit(255)))
-
-    empty = F.array_except(F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long")),
-                           F.transform(filled, lambda full: F.shiftright(full, 8)))
-    return F.transform(empty, borrow)
+    return _with(filled, lambda own: F.when(F.size(own) > 0, _with(_densified(own), _packed)).otherwise(none))
+
+
+def _densified(filled: Column) -> Column:
+    """The 8 bits of every bin; an empty bin has those of the filled bin that comes first in its own random order."""
+    number = F.transform(filled, lambda full: F.shiftright(full, 8))
+    empty = F.array_except(F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long")), number)
+    # The lowest bit marks empty bins. Sorted by number, each bin is at its own place.
+    every = F.sort_array(F.concat(F.transform(filled, lambda full: F.shiftleft(full, 1)),
+                                  F.transform(empty, lambda i: F.shiftleft(i, 9).bitwiseOR(F.lit(1)))))
+    values = F.transform(every, lambda x: F.when(x.bitwiseAND(F.lit(1)) == 0, F.shiftright(x, 1).bitwiseAND(F.lit(255))))
+
+    def borrow(own: Column, i: Column) -> Column:
+        # The order of a bin begins with the places in two hashes of its number. All others follow by a hash of both.
+        def first(seed: int) -> Column:
+            return _with(F.xxhash64(i, F.lit(seed)), lambda order: F.coalesce(*(
+                F.get(own, F.shiftrightunsigned(order, _BIN_BITS * k).bitwiseAND(F.lit(BINS - 1)).cast("int"))
+                for k in range(64 // _BIN_BITS))))
+        rest = F.array_min(F.transform(filled, lambda full: F.xxhash64(i, F.shiftright(full, 8))
+                                       .bitwiseAND(F.lit(~255)).bitwiseOR(full.bitwiseAND(F.lit(255)))))
+        return F.coalesce(first(1), first(2), rest.bitwiseAND(F.lit(255)))
+
+    return _with(values, lambda own: F.transform(own, lambda value, i: F.coalesce(value, borrow(own, i))))
 
 
 def _packed(bins: Column) -> Column:
