@@ -42,13 +42,26 @@ def _local(tag) -> str:
     return tag.rsplit("}", 1)[-1] if isinstance(tag, str) else ""
 
 
+# Elements inside one another that a document may have. Course exports have some tens; steps that
+# follow a branch down stay far below Python's limit of nested calls.
+MAX_XML_DEPTH = 500
+
+
 def parse_xml(data):
-    """Parse bytes into an element tree with namespaces stripped from names."""
+    """Parse bytes into an element tree with namespaces stripped from names.
+
+    A document nested deeper than ``MAX_XML_DEPTH`` is an error like a malformed one.
+    """
     root = ET.fromstring(data)
-    for el in root.iter():
-        el.tag = _local(el.tag)
-        if el.attrib and any("}" in k for k in el.attrib):
-            el.attrib = {_local(k): v for k, v in el.attrib.items()}
+    level, depth = [root], 1
+    while level:
+        if depth > MAX_XML_DEPTH:
+            raise ValueError(f"elements are nested more than {MAX_XML_DEPTH} levels deep")
+        for el in level:
+            el.tag = _local(el.tag)
+            if el.attrib and any("}" in k for k in el.attrib):
+                el.attrib = {_local(k): v for k, v in el.attrib.items()}
+        level, depth = [child for el in level for child in el], depth + 1
     return root
 
 

@@ -21,6 +21,7 @@ from coursemill.functions.vocab import MIME_TYPES, UPLOADABLE_EXTS, lookup
 from coursemill.operators.checks import DEFAULT_CDN, asset_ref_filter
 from coursemill.sources.api import expand_filebase_col
 from coursemill.sources.archives import archive_wrappers
+from coursemill.sources.store import ObjectStore, shared_uri
 
 LOCAL_BASE = "web_resources/"
 
@@ -173,8 +174,9 @@ def copy_assets(asset_map: DataFrame, package_files: DataFrame, store_dir: str)
     # Only the bytes of assets to copy are de-duplicated, after the join.
     todo = members.join(wanted, ["package_id", "listed_path"]).dropDuplicates(["object_key"]).select("object_key", "content")
 
+    store_dir = shared_uri(asset_map.sparkSession, store_dir)
+
     def copy(batches):
-        from coursemill.sources.store import ObjectStore
         store = ObjectStore(store_dir)
         for pdf in batches:
             out = [store.put(key, bytes(data)) for key, data in zip(pdf["object_key"], pdf["content"])]

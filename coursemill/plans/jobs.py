@@ -21,7 +21,9 @@ from coursemill.operators.curriculum import doc_summary, reconcile_counts as _re
 from coursemill.operators.issues import rollup_issues as _rollup
 from coursemill.plans import pre_audit as PA
 from coursemill.sources import api as API
+from coursemill.session import run_token, work_path
 from coursemill.sources import archives as AR
+from coursemill.sources import zip_archives as ZA
 from coursemill.sources.tables import Corpus
 
 
@@ -57,9 +59,19 @@ def detect_formats(spark, base) -> DataFrame:
 
 
 def standardize_packages(spark, base) -> DataFrame:
+    """Write a repaired archive of each package that a single folder wraps, and list its members.
+
+    Archives lie in the workspace under ``archives``. ``written`` tells where each is, and
+    ``issues`` which packages have none because some of their bytes did not land.
+    """
     c = _c(spark, base)
-    return AR.standardize_packages(c.package_files, c.packages).select(
-        "package_id", "rel_path", "size_bytes", "fixed_name")
+    repaired = AR.standardize_packages(c.package_files, c.packages)
+    ws = work_path(spark, "standardize", run_token(c.base))
+    ZA.archive_issues(repaired).write.mode("overwrite").parquet(f"{ws}/issues")
+    whole = repaired.join(spark.read.parquet(f"{ws}/issues").select("package_id"), "package_id", "left_anti")
+    name = F.coalesce("fixed_name", F.concat("package_id", F.lit("_fixed.zip")))
+    ZA.write_archives(whole.withColumn("archive", name), f"{ws}/archives").write.mode("overwrite").parquet(f"{ws}/written")
+    return repaired.select("package_id", "rel_path", "size_bytes", "fixed_name")
 
 
 # -- file audits ----------------------------------------------------------------------
@@ -462,7 +474,6 @@ def ingest_packages(spark, base) -> DataFrame:
 
 def summarize_batch(spark, base) -> DataFrame:
     from coursemill.plans.ingest import ingest_packages as run, summarize_batch as summarize
-    from coursemill.session import run_token, stable_token, work_path
     c = _c(spark, base)
     outcomes = run(c)
     ws = work_path(spark, "ingest", run_token(c.base))
@@ -485,7 +496,6 @@ def job_status_stream(spark, base) -> DataFrame:
 def write_reports(spark, base) -> DataFrame:
     from coursemill.plans.ingest import ingest_packages as run, read_workspace_table
     from coursemill.plans.reports import report_records, write_reports as write
-    from coursemill.session import run_token, work_path
     c = _c(spark, base)
     outcomes = run(c)
     ws = work_path(spark, "ingest", run_token(c.base))
@@ -497,14 +507,12 @@ def write_reports(spark, base) -> DataFrame:
 
 def ingest_api_courses(spark, base) -> DataFrame:
     from coursemill.plans.api_ingest import ingest_api_courses as run
-    from coursemill.session import run_token, work_path
     c = _c(spark, base)
     return run(c.table, c.course_docs, work_path(spark, "api_ingest", run_token(c.base)))
 
 
 def ingest_catalog_courses(spark, base) -> DataFrame:
     from coursemill.plans.ingest import ingest_packages as run
-    from coursemill.session import run_token, work_path
     c = _c(spark, base)
     resolved = CA.resolve_catalog_packages(c.course_catalog)
     keys = resolved.filter("ok").select("course_id", "object_key")
@@ -530,7 +538,6 @@ def union_questions(spark, base) -> DataFrame:
 def check_xml_conformance(spark, base, xsd_path: str | None = None) -> DataFrame:
     from coursemill.operators.conformance import COURSE_XSD, check_xml_conformance as run
     from coursemill.plans.ingest import write_text
-    from coursemill.session import run_token, work_path
     if xsd_path is None:
         xsd_path = write_text(spark, work_path(spark, "xsd", run_token("course"), "course.xsd"), COURSE_XSD)
         return run(_c(spark, base).package_files, xsd_path, ignore_namespaces=True)
@@ -549,7 +556,6 @@ def rewrite_internal_links(spark, base) -> DataFrame:
 def mirror_remote_assets(spark, base, allowed_hosts=()) -> DataFrame:
     from coursemill.operators.links import mirror_remote_assets as run, remote_asset_urls
     from coursemill.functions.text import utf8_text
-    from coursemill.session import run_token, work_path
     c = _c(spark, base)
     html = (c.table("api_wiki_pages").select(F.col("body").alias("html"))
             .unionByName(AR.member_contents(c.package_files, F.lower("rel_path").rlike(r"\.html?$"))

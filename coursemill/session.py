@@ -102,27 +102,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, "coursemill", *parts)
 
 
-def code_fingerprint() -> str:
-    """Digest of this package's source, so outputs written by one version of the
-    jobs are never mistaken for another version's when a run restarts."""
-    global _CODE_FP
-    if _CODE_FP is None:
-        root = os.path.dirname(os.path.abspath(__file__))
-        h = hashlib.sha256()
-        for folder, _, names in sorted(os.walk(root)):
-            for name in sorted(n for n in names if n.endswith(".py")):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    h.update(name.encode() + fh.read())
-        _CODE_FP = h.hexdigest()[:12]
-    return _CODE_FP
-
-
-_CODE_FP = None
+# Part of every workspace's name. It changes only when tables that a restarted job reads again get
+# another layout, so a job that was stopped goes on after an update of this package.
+WORKSPACE_LAYOUT = "1"
 
 
 def run_token(*values: str) -> str:
-    """Token naming a job's output folder: the inputs plus the code version."""
-    return stable_token(code_fingerprint(), *values)
+    """Token naming a job's output folder: its inputs and the layout of its tables."""
+    return stable_token(WORKSPACE_LAYOUT, *values)
 
 
 def stable_token(*values: str) -> str:
