@@ -257,6 +257,12 @@ def label_modules(titles: DataFrame) -> DataFrame:
     return titles.filter(F.col("title").isNotNull()).distinct().select("title", week_label("title").alias("label"))
 
 
+def course_key() -> F.Column:
+    """What an upsert matches documents on: university and slug, or ``_id`` where the slug is empty."""
+    return (F.when(F.col("slug").isNull() | (F.col("slug") == ""), F.concat(F.lit("#"), F.col("_id")))
+            .otherwise(F.concat(F.coalesce("university", F.lit("\u0000")), F.lit("\u0001"), F.col("slug"))))
+
+
 def upsert_courses(target: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge incoming documents into a snapshot on (university, slug).
 
@@ -265,14 +271,8 @@ def upsert_courses(target: DataFrame, incoming: DataFrame) -> DataFrame:
     the greatest _id wins. Returns all target columns.
     """
     cols = target.columns
-
-    def key(df):
-        return df.withColumn("_k", F.when(F.col("slug").isNull() | (F.col("slug") == ""),
-                                          F.concat(F.lit("#"), F.col("_id")))
-                             .otherwise(F.concat(F.coalesce("university", F.lit("\u0000")),
-                                                 F.lit("\u0001"), F.col("slug"))))
-    t = key(target)
-    n = key(incoming.select(*cols))
+    t = target.withColumn("_k", course_key())
+    n = incoming.select(*cols).withColumn("_k", course_key())
     winners = n.groupBy("_k").agg(F.max_by(F.struct(*cols), "_id").alias("d")).select("_k", "d.*")
     stored_ids = t.groupBy("_k").agg(F.min("_id").alias("_tid"))
     replaced = (winners.join(stored_ids, "_k", "left")

@@ -15,7 +15,7 @@ from coursemill.operators import checks as CH
 from coursemill.operators.curriculum import (ZERO_ID, assemble_course_docs, build_course_records,
                                              build_curriculum_items, content_lookup, document_size_floor)
 from coursemill.operators.ordering import number_within
-from coursemill.plans.ingest import latest_snapshot, write_snapshot
+from coursemill.plans.snapshots import latest_snapshot, upsert_snapshot
 from coursemill.sources import api as API
 
 
@@ -105,13 +105,12 @@ def ingest_api_courses(t, target: DataFrame, workspace: str) -> DataFrame:
     docs.write.mode("overwrite").parquet(f"{workspace}/documents")
     docs = spark.read.parquet(f"{workspace}/documents")
     current = latest_snapshot(spark, f"{workspace}/course_docs")
-    base = spark.read.parquet(current) if current else target
     guard = CH.guard_document_size(docs)
     incoming = docs.join(guard.filter("accepted").select("_id"), "_id", "left_semi")
     too_large = (guard.join(docs.select("_id", "package_id"), "_id").select("package_id", "bytes", "accepted")
                  .unionByName(floor.select("package_id", "bytes", F.lit(False).alias("accepted"))))
     CH.oversize_issues(too_large).write.mode("overwrite").parquet(f"{workspace}/issues")
-    write_snapshot(CH.upsert_courses(base, incoming.drop("package_id")), f"{workspace}/course_docs")
+    upsert_snapshot(f"{workspace}/course_docs", current or target, incoming.drop("package_id"))
     n_mods = modules.groupBy("package_id").agg(F.count(F.lit(1)).alias("modules"))
     n_items = items.groupBy("package_id").agg(F.count(F.lit(1)).alias("items"),
                                                F.count_if(F.col("type") == "Quiz").alias("quizzes"))

@@ -12,7 +12,8 @@ Restart and rerun safety: every table of a batch is written (overwrite) under a
 folder named by an order-independent fingerprint of the batch's package ids;
 outcomes are written last, and a rerun skips packages that already have an
 outcome. Asset copies go to content-derived keys and are skipped when present;
-the document snapshot is a new folder per upsert, never an in-place edit.
+stored documents get a new version per upsert, which writes only the buckets that
+changed, never an in-place edit.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from coursemill.operators import checks as CH
 from coursemill.operators import manifest as MA
 from coursemill.operators.curriculum import course_doc_id, document_size_floor
 from coursemill.operators.issues import ISSUE_COLUMNS, issue, rollup_issues, union_issues
+from coursemill.plans.snapshots import latest_snapshot, read_snapshot, upsert_snapshot
+from coursemill.plans.storage import complete, list_dirs
 from coursemill.session import run_token, stable_token, work_path
 from coursemill.sources import archives as AR
 from coursemill.sources.tables import Corpus
@@ -37,37 +40,6 @@ SOURCE_TABLES = ["courses", "resources", "modules", "items", "pages", "assignmen
 OUTCOME_COLUMNS = ["package_id", "status", "skipped", "slug", "errors", "warnings"]
 
 
-# -- storage helpers (Hadoop file system, so they work on any cluster store) --------------
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def complete(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path + "/_SUCCESS")
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    if not path_exists(spark, path):
-        return []
-    fs, p = _fs(spark, path)
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> str:
-    """Write a small text file (a schema, a pointer) through the cluster file system."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    return path
-
-
 def batch_fingerprint(packages: DataFrame) -> str:
     """Order-independent fingerprint of a set of package ids (one number to the driver)."""
     row = packages.agg(F.count(F.lit(1)).alias("n"),
@@ -83,23 +55,6 @@ def keep(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    versions = [d for d in list_dirs(spark, root) if d.startswith("v=") and complete(spark, f"{root}/{d}")]
-    if not versions:
-        return None
-    return f"{root}/{max(versions, key=lambda d: int(d[2:]))}"
-
-
-def write_snapshot(docs: DataFrame, root: str) -> str:
-    """Write a new numbered snapshot folder and a JSON Lines export beside it."""
-    spark = docs.sparkSession
-    n = 1 + max([int(d[2:]) for d in list_dirs(spark, root) if d.startswith("v=")] or [0])
-    path = f"{root}/v={n}"
-    docs.write.mode("overwrite").parquet(path)
-    spark.read.parquet(path).write.mode("overwrite").json(f"{root}_jsonl/v={n}")
-    return path
-
-
 # -- the migration ----------------------------------------------------------------------
 def ingest_packages(corpus: Corpus, workspace: str | None = None, cdn: str = CH.DEFAULT_CDN) -> DataFrame:
     """Migrate every package of the corpus; returns one outcome per package:
@@ -169,7 +124,7 @@ def _ingest_batch(sub: Corpus, full: Corpus, batch: str, ws: str, cdn: str, stor
 
     # 3. duplicates of stored courses.
     target_path = target_at_start(spark, batch, ws)
-    target = spark.read.parquet(target_path) if target_path else full.course_docs
+    target = read_snapshot(spark, target_path) if target_path else full.course_docs
     programs = CA.resolve_programs(sub.packages, full.course_catalog)
     dups = CA.find_duplicate_courses(gc.packages, s.courses, target if stored is None else stored, programs)
     skip = dups.filter("skip").select("package_id")
@@ -222,9 +177,8 @@ def _ingest_batch(sub: Corpus, full: Corpus, batch: str, ws: str, cdn: str, stor
     accepted = docs.join(guard.filter("accepted").select("_id"), "_id", "left_semi")
 
     # 6. upsert into a new snapshot of the stored documents, then audit what was written.
-    merged = CH.upsert_courses(target, accepted.drop("package_id"))
-    snap = write_snapshot(merged, f"{ws}/course_docs")
-    written = spark.read.parquet(snap).join(accepted.select("university", "slug"), ["university", "slug"], "left_semi")
+    _, changed = upsert_snapshot(f"{ws}/course_docs", target_path or target, accepted.drop("package_id"))
+    written = changed.join(accepted.select("university", "slug"), ["university", "slug"], "left_semi")
     CH.audit_courses(written, full.store_listing, cdn).write.mode("overwrite").parquet(f"{batch}/post_audit")
     CH.build_manual_tasks(written, full.store_listing, cdn).write.mode("overwrite").parquet(f"{batch}/manual_tasks")
 

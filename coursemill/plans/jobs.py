@@ -537,7 +537,7 @@ def union_questions(spark, base) -> DataFrame:
 
 def check_xml_conformance(spark, base, xsd_path: str | None = None) -> DataFrame:
     from coursemill.operators.conformance import COURSE_XSD, check_xml_conformance as run
-    from coursemill.plans.ingest import write_text
+    from coursemill.plans.storage import write_text
     if xsd_path is None:
         xsd_path = write_text(spark, work_path(spark, "xsd", run_token("course"), "course.xsd"), COURSE_XSD)
         return run(_c(spark, base).package_files, xsd_path, ignore_namespaces=True)

@@ -223,7 +223,8 @@ def test_oversized_course_is_rejected_before_nesting(spark, monkeypatch, tmp_pat
 
 
 def test_rerun_changes_nothing(spark, tmp_path):
-    from coursemill.plans.ingest import ingest_packages, latest_snapshot
+    from coursemill.plans.ingest import ingest_packages
+    from coursemill.plans.snapshots import latest_snapshot, read_snapshot
     pf = package_files(spark, members("p1") + members("p2"))
     pk = packages(spark, ["p1", "p2"], p2={"program_name": "Arts", "university_id": "c" * 24})
     base = FrameCorpus(spark, packages=pk, package_files=pf)
@@ -238,11 +239,11 @@ def test_rerun_changes_nothing(spark, tmp_path):
     ws = str(tmp_path / "ws")
     first = sorted(tuple(r) for r in ingest_packages(corpus, workspace=ws).collect())
     snap1 = latest_snapshot(spark, f"{ws}/course_docs")
-    stored1 = sorted((r["_id"], r["slug"]) for r in spark.read.parquet(snap1).collect())
+    stored1 = sorted((r["_id"], r["slug"]) for r in read_snapshot(spark, snap1).collect())
     objects1 = sorted(p.name for p in (tmp_path / "ws" / "store").rglob("*") if p.is_file())
     second = sorted(tuple(r) for r in ingest_packages(corpus, workspace=ws).collect())
     snap2 = latest_snapshot(spark, f"{ws}/course_docs")
-    stored2 = sorted((r["_id"], r["slug"]) for r in spark.read.parquet(snap2).collect())
+    stored2 = sorted((r["_id"], r["slug"]) for r in read_snapshot(spark, snap2).collect())
     objects2 = sorted(p.name for p in (tmp_path / "ws" / "store").rglob("*") if p.is_file())
     assert [r[0] for r in first] == ["p1", "p2"]
     assert first == second
