@@ -41,7 +41,9 @@ _NAME = r"\p{Lu}[\p{L}’'-]++(?!\p{N})"
 _HEX = "[0-9A-Fa-f]{1,4}"
 #: Patterns by type, in the order in which they are tried. The first group, where there is one, is kept.
 PATTERNS = {
-    "credential": r"""((?i:password|passwd|pwd|token|secret|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[^\s"'<>&]{6,}""",
+    # The value is in quotes, without spaces, or has a digit and isn't a call: "secret: always" and "token = f(x)" are none.
+    "credential": r"""((?i:password|passwd|pwd|token|secret|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}"""
+                  r"""(?:["'](?=[^\s"'<>]+(?:["']|$))|(?![\p{L}_][\w.]*\()(?=[^\s"'<>]*\d)))[^\s"'<>]{4,}""",
     "email": r"()[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "ip": r"()(?:\d{1,3}\.){3}\d{1,3}(?![\p{L}\p{N}]|\.\d)",
     "ipv6": rf"()(?=[A-Fa-f:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}}|(?:{_HEX}:){{1,7}}:"
@@ -49,7 +51,8 @@ PATTERNS = {
     "phone": r"(\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ -]?\d{3,4}[ -]?\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4}"
              r"|0\d{1,4}[ /-]\d{3,4}[ -]?\d{2,4})(?!\d)"
              r"|(\+\d{1,3}[ .-])\d{2,4}(?:[ .-]?\d{2,4}){2,3}(?!\d)",
-    "number": r"()(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{3}-\d{2}-\d{4}"
+    # 13 digits from 1 on are a time in milliseconds; cards of that length begin with 4.
+    "number": r"()(?:(?!1\d{12}(?!\d))\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{3}-\d{2}-\d{4}"
               r"|[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?![\p{L}\p{N}])",
     "secret": r"()(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]{16,}(?![\p{L}\p{N}])",
     "name": rf"((?:(?:{_TITLE})\.?\s)+)(?:\p{{Lu}}\.\s?)*+{_NAME}"
@@ -73,17 +76,19 @@ def _typed(surface: Column) -> Column:
     return F.struct(kind.alias("type"), kept.alias("kept"), F.substr(surface, F.length(kept) + 1).alias("rest"))
 
 
-def _pick(digest: Column, place: Column, choices: int) -> Column:
+def _pick(digest: Column, place: Column, choices: int | Column) -> Column:
     """A number below ``choices`` from a digest of 128 hexadecimal digits; long entities use it again."""
     byte = F.conv(F.substr(digest, (place * 2) % 126 + 1, F.lit(3)), 16, 10).cast("int")
     return byte % choices
 
 
 def _letter_by_letter(text: Column, digest: Column) -> Column:
-    """Another letter or digit for each one."""
+    """Another letter or digit for each one. Hexadecimal text stays hexadecimal."""
+    letters = F.when(text.rlike("^[0-9a-f]+$"), 6).otherwise(26)
+
     def other(c: Column, i: Column) -> Column:
         return (F.when(c.rlike("[0-9]"), _pick(digest, i, 10).cast("string"))
-                .when(c.rlike(r"\p{L}"), F.char(_pick(digest, i, 26) + 97)).otherwise(c))
+                .when(c.rlike(r"\p{L}"), F.char(_pick(digest, i, letters) + 97)).otherwise(c))
 
     return F.array_join(F.transform(F.split(text, ""), other), "")
 
@@ -130,8 +135,14 @@ def _mentions(text: Column, names: Column) -> Column:
     return _change_words(text, F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), F.lit(0)), change))
 
 
+def _first_of(names: str, word: Column) -> Column:
+    """The surrogate of the first person of a text with this name, if possible one whose title tells the gender."""
+    own = F.filter(names, lambda n: n["word"] == word)
+    return F.coalesce(F.get(F.filter(own, lambda n: ~n["neutral"]), F.lit(0)), own[0])["new"]
+
+
 def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``surface``, its ``surrogate`` and the ``names`` in it (word in lower case, surrogate)
+    """``surface``, its ``surrogate`` and the ``names`` in it (word in lower case, surrogate, whether its title is neutral)
     for the distinct entities in column ``surface``."""
     typed = entities.select("surface", _typed(F.col("surface")).alias("_of")).select("surface", "_of.*")
     is_name = F.col("type") == "name"
@@ -168,7 +179,8 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
     written = F.when(short, F.when(upper, initial).otherwise(F.col("rest"))) \
         .when(whole, F.when(upper, F.upper("surrogate")).otherwise(F.col("surrogate"))) \
         .otherwise(_render(F.col("rest"), F.col("surrogate")))
-    name = F.when(is_name & ~short, F.struct(F.lower("rest").alias("word"), F.col("surrogate").alias("new")))
+    name = F.when(is_name & ~short, F.struct(
+        F.lower("rest").alias("word"), F.col("surrogate").alias("new"), F.startswith("style", F.lit("neutral")).alias("neutral")))
     parts = (typed.join(reduce(DataFrame.unionByName, drawn), ["type", "canonical"], "left")
              .groupBy("surface", "type", "kept", "whole")
              .agg(F.sort_array(F.collect_list(F.struct("_at", written.alias("written"))))["written"].alias("_parts"),
@@ -193,12 +205,17 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
                    .agg(F.sort_array(F.collect_list(F.struct("_place", "surrogate", "names"))).alias("_all"))
                    .select("_list", F.col("_all.surrogate").alias("_new"),
                            F.array_distinct(F.flatten("_all.names")).alias("_names")), "written")
-    # Of persons who share a name, a mention without a title means the first.
+    # Of persons who share a name, a mention without a title means the first, and one with a neutral title too.
     words = F.array_distinct(F.col("_names.word"))
-    names = F.map_from_arrays(words, F.transform(words, lambda w: F.filter("_names", lambda n: n["word"] == w)[0]["new"]))
+    names = F.map_from_arrays(words, F.transform(words, lambda w: _first_of("_names", w)))
+    doctors = F.filter("_names", lambda n: n["neutral"] & (_first_of("_names", n["word"]) != n["new"]))
+    same = F.map_from_arrays(F.transform(doctors, lambda n: F.lower(n["new"])),
+                             F.transform(doctors, lambda n: _first_of("_names", n["word"])))
     has = F.coalesce(_may_hold_entity(F.col("text")) & F.col("text").rlike(ENTITY), F.lit(False))
     hits = (docs.filter(has).withColumn("_list", F.sha2(F.array_join(found, "\0"), 256)).join(written.hint("merge"), "_list")
-            .withColumn("_between", F.split("text", ENTITY, -1)).withColumn("_map", names)
+            .withColumn("_between", F.split("text", ENTITY, -1)).withColumn("_map", names).withColumn("_same", same)
+            .withColumn("_new", F.when(F.size("_same") > 0, F.transform("_new", lambda x: _mentions(x, F.col("_same"))))
+                        .otherwise(F.col("_new")))
             .withColumn("_between", F.when(F.size("_names") > 0, F.transform("_between", lambda x: _mentions(x, F.col("_map"))))
                         .otherwise(F.col("_between")))
             # The parts between entities and the surrogates take turns.

@@ -186,6 +186,24 @@ def test_further_mentions_of_a_name_agree(spark):
     assert new[4] == rows[3][2]
 
 
+def test_ordinary_text_and_code_stay(spark):
+    # All credentials, hashes and persons are made up for this test.
+    same = ["token = tokenizer.encode(text)", "The secret: always practise", "password: required field", "took 1700000000000 ms",
+            'Their "secret: \'never give up\'"', "token = sha256(x1)"]
+    changed = ["password: hunter22", 'api_key = "correcthorse"', "pwd=a1b2", "secret: x&y9'z", "commit 3f786850e387550fdab836ed7e6dc881de23001b",
+               "card 4000123456789010 and 1219538112535716", "Dr Smith saw me. Mr Smith was late. Prof. Smith and Mrs Smith left."]
+    rows = [(i, "a", t) for i, t in enumerate(same + changed)]
+    new = [r["text"] for r in replace_personal_data(documents(spark, rows), "key").orderBy("doc_id").collect()]
+    assert new[: len(same)] == same
+    password, key, short, marks, commit, card, persons = new[len(same):]
+    for secret, text in zip(("hunter22", "correcthorse", "a1b2", "x&y9", "3f786850", "40001234", "Smith"), new[len(same):]):
+        assert secret not in text
+    assert "1219538112535716" not in card
+    assert key.startswith('api_key = "') and key.endswith('"') and len(commit) == 47 and int(commit[7:], 16)
+    doctor, mister, professor, missis = (persons.split()[i] for i in (1, 5, 9, 12))
+    assert doctor == mister == professor != missis
+
+
 def test_each_address_has_its_own_surrogate(spark):
     rows = [(i, "a", f"from 10.0.{i // 200}.{i % 200} to") for i in range(3000)]
     new = replace_personal_data(documents(spark, rows), "key")
