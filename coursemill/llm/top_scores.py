@@ -56,7 +56,7 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     ``vectors`` has ``vec_id`` and ``vector`` (array of long). Returns ``query_id, rank``
     (from 1), ``vec_id, score``; equal scores go by vec_id. A query with fewer other
     rows gets all. Rows with a null vec_id, null or empty vectors and vectors with null
-    components take no part, nor do vectors of another length than most have.
+    components take no part; vectors of different lengths have no product, so a query meets those of its own length.
     Queries that repeat a vec_id count once; no query meets rows with its own vec_id.
     """
     usable = F.col("vec_id").isNotNull() & (F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull())
@@ -66,8 +66,8 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     schema = "query_id long, rank int, vec_id long, score long"
     if length is None:
         return vectors.sparkSession.createDataFrame([], schema)
-    points = points.filter(F.size("vector") == length["n"])
-    pivots = np.array([r["vector"] for r in points.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()], float)
+    usual = points.filter(F.size("vector") == length["n"])
+    pivots = np.array([r["vector"] for r in usual.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()], float)
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,20 +80,29 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
                 [*batch.columns, pa.array(cell), pa.array(away.min(1)), pa.array(np.linalg.norm(own, axis=1))],
                 [*batch.schema.names, "cell", "away", "norm"])
 
-    placed = keep(points.mapInArrow(nearest, "id long, vector array<long>, query boolean, cell long, away double, norm double"),
-                  "cells")
-    # One row for each pivot.
+    # Each less usual length is a cell of its own, which only its own queries meet.
+    others = points.filter(F.size("vector") != length["n"]).select(
+        "*", (F.size("vector") + PIVOTS).cast("long").alias("cell"), F.lit(0.0).alias("away"), F.lit(0.0).alias("norm"))
+    placed = keep(usual.mapInArrow(nearest, "id long, vector array<long>, query boolean, cell long, away double, norm double")
+                  .unionByName(others), "cells")
+    # One row for each pivot and each less usual length.
     cells = {r["cell"]: r for r in placed.groupBy("cell").agg(
         F.count("*").alias("n"), F.count_if("query").alias("queries"), F.max("away").alias("away"), F.max("norm").alias("norm"),
         F.max(F.when(F.col("query"), F.col("away"))).alias("query_away")).collect()}
+    near_pivots = [i for i in cells if i < PIVOTS]
     slack = 1 + 1e-9
-    sends = []  # query group, its blocks, data cell, the score to reach
+    sends = []  # query group, its blocks, data cell, blocks of all data sent to the group
     for i, group in cells.items():
         if not group["queries"]:
             continue
+        query_blocks = -(-group["queries"] // QUERY_BLOCK)
+        if i >= PIVOTS:
+            sends.append((i, query_blocks, i, -(-group["n"] // DATA_BLOCK)))
+            continue
         near = np.linalg.norm(pivots[i]) * slack
         bounds = {}
-        for j, cell in cells.items():
+        for j in near_pivots:
+            cell = cells[j]
             middle = float(pivots[i] @ pivots[j])
             spread = (group["query_away"] * cell["norm"] + near * cell["away"]) * slack
             bounds[j] = middle - spread, middle + spread
@@ -103,20 +112,19 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
             if reached > k:  # one of them may be the query
                 sure = bounds[j][0]
                 break
-        sends += [(i, -(-group["queries"] // QUERY_BLOCK), j, float(sure)) for j in cells if bounds[j][1] >= sure]
-
-    blocks = -(-sum(c["n"] for c in cells.values()) // DATA_BLOCK)
-    spark = vectors.sparkSession
-    sent = spark.createDataFrame(sends, "group long, query_blocks long, cell long, sure double") if sends else \
-        spark.createDataFrame([], "group long, query_blocks long, cell long, sure double")
-    data = (placed.join(F.broadcast(sent), "cell")  # at most PIVOTS * PIVOTS rows
-            .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+        needed = [j for j in near_pivots if bounds[j][1] >= sure]
+        blocks = -(-sum(cells[j]["n"] for j in needed) // DATA_BLOCK)
+        sends += [(i, query_blocks, j, blocks) for j in needed]
+
+    sent = vectors.sparkSession.createDataFrame(sends, "group long, query_blocks long, cell long, blocks long")
+    data = (placed.join(F.broadcast(sent), "cell")  # at most PIVOTS * PIVOTS rows, and one for each less usual length
+            .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
             .select("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("query_blocks") - 1)).alias("query_block"),
                     "block", "id", "vector"))
     queries = (placed.filter("query").dropDuplicates(["id"])
-               .join(F.broadcast(sent.select(F.col("group").alias("cell"), "query_blocks").distinct()), "cell")
+               .join(F.broadcast(sent.select(F.col("group").alias("cell"), "query_blocks", "blocks").distinct()), "cell")
                .select(F.col("cell").alias("group"), F.pmod(F.xxhash64("id"), F.col("query_blocks")).alias("query_block"),
-                       F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
+                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
                        F.col("id").alias("query_id"), F.col("vector").alias("query_vector")))
 
     def solve(left: pa.Table, right: pa.Table) -> pa.Table:

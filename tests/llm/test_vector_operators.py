@@ -33,7 +33,9 @@ def test_top_scores_match_all_pairs(spark):
     random = np.random.default_rng(4)
     vectors = random.integers(-5, 6, (500, 6))
     vectors[100:250] = vectors[100]  # many ties
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [1, None, 1, 1, 1, 1]), (902, []), (903, [1])]
+    short = random.integers(-5, 6, (40, 2))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [1, None, 1, 1, 1, 1]), (902, []), (950, [1])]
+    rows += [(1000 + i, v.tolist()) for i, v in enumerate(short)]
     docs = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     found = {}
     for r in top_scores(docs, F.col("vec_id") % 50 == 0, 20).orderBy("query_id", "rank").collect():
@@ -42,6 +44,8 @@ def test_top_scores_match_all_pairs(spark):
     expected = {q: [(k + 1, i, int(scores[q, i])) for k, i in
                     enumerate(sorted((i for i in range(500) if i != q), key=lambda i: (-scores[q, i], i))[:20])]
                 for q in range(0, 500, 50)}
+    near = short @ short[0]
+    expected[1000] = [(k + 1, 1000 + i, int(near[i])) for k, i in enumerate(sorted(range(1, 40), key=lambda i: (-near[i], i))[:20])]
     assert found == expected
 
 
