@@ -74,9 +74,14 @@ class Discriminant:
 
     @classmethod
     def fit(cls, counts: np.ndarray, sums: np.ndarray, products: np.ndarray) -> Discriminant:
-        """From the number of rows, the sums and the sums of products of each class."""
+        """From the number of rows, the sums and the sums of products of each class.
+
+        With fewer than two rows of a class there is nothing to tell the classes apart by: every score
+        is then the share of class 1, or a half without any rows.
+        """
         if (counts < 2).any():
-            raise ValueError("each class needs two labelled documents at least")
+            shares = (counts + 1e-9) / (counts + 1e-9).sum()
+            return cls(np.zeros_like(sums), np.zeros_like(products), np.log(shares))
         means = sums / counts[:, None]
         scatter = products - counts[:, None, None] * means[:, :, None] * means[:, None, :]
         own, pooled = scatter / counts[:, None, None], scatter.sum(0) / counts.sum()
@@ -102,14 +107,12 @@ def fit(measured: DataFrame, labels: DataFrame) -> Discriminant:
     rows = {r["label"]: r for r in measured.join(labels, "doc_id").groupBy("label").agg(
         F.count("*").alias("n"), F.array(*map(F.sum, x)).alias("sums"),
         F.array(*(F.sum(x[i] * x[j]) for i, j in pairs)).alias("products")).collect()}
-    if len(rows) < 2:
-        raise ValueError("labelled documents of both classes are needed")
-    products = np.zeros((2, d, d))
-    for k in (0, 1):
-        for (i, j), value in zip(pairs, rows[k]["products"]):
+    counts, sums, products = np.zeros(2), np.zeros((2, d)), np.zeros((2, d, d))
+    for k, row in rows.items():
+        counts[k], sums[k] = row["n"], row["sums"]
+        for (i, j), value in zip(pairs, row["products"]):
             products[k, i, j] = products[k, j, i] = value
-    return Discriminant.fit(np.array([rows[k]["n"] for k in (0, 1)], float), np.array([rows[k]["sums"] for k in (0, 1)]),
-                            products)
+    return Discriminant.fit(counts, sums, products)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -148,6 +151,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     ``doc_id, held_out, score, predicted``. A null text counts as empty and gets a
     score too; rows with the same doc_id are all scored. Labels that are null or
     for unknown documents are left out; of several for one document, the higher counts.
+    Without two labelled documents of each class, every score is the share of class 1 among the labelled
+    (a half if there are none).
     """
     measured = keep(text_statistics(docs), "statistics")
     if measured.isEmpty():
