@@ -1,11 +1,12 @@
 """Mix sources to target weights by Pareto order sampling.
 
 Each source has a target number of words. A document of a source that wants r
-times its words is taken floor(r) times for certain, and once more with
-probability r - floor(r). For this last copy, documents are ranked by their
-random odds divided by their inclusion odds and taken in this order until the
-source has the words it wants. The random odds come from a hash of ``doc_id``,
-so reruns agree.
+times its words is taken floor(r) times for certain. Who is taken once more
+depends on length: the chance of a last copy grows with the ``LENGTH_POWER``-th power of
+a document's words, as longer texts give more context to learn from, and where it
+would reach 1 this copy is certain too. The other documents are ranked by their random
+odds divided by their own inclusion odds and taken in this order until the source
+has the words it wants. The random odds come from a hash of ``doc_id``, so reruns agree.
 
 No source is ordered as a whole: ranks are counted in ``RANK_RANGES`` ranges
 first, and only documents in the range where a source reaches its target are
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from coursemill.llm.stages import keep
 
 RANK_RANGES = 4096
+#: By this power of a text's length, in steps of two times the words, its chance of one more copy grows.
+LENGTH_POWER = 0.25
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -56,6 +59,41 @@ def source_targets(sized: DataFrame, weights: list[int], share: float, most: flo
                     F.least("_full", F.coalesce(F.col("_level") * F.col("_weight"), F.col("_full"))).alias("target")))
 
 
+def inclusion_odds(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """Certain copies and the chance of one more for each source and step of length.
+
+    Returns ``_source, _step, source_size, target, _whole, _chance, _rest``; ``_rest`` are the words that the
+    source still wants after all certain copies. Chances are min(1, level * weight) for one level of
+    each source, found as in ``source_targets`` among its steps, of which there are at most 64.
+    """
+    steps = (sized.groupBy("source", length_step(F.col("size")).alias("_step")).agg(F.sum("size").alias("_words"))
+             .withColumnRenamed("source", "_source"))
+    whole = F.when(F.col("source_size") > 0, F.floor(F.try_divide("target", "source_size"))).otherwise(0)
+    weighted = (steps.join(targets, F.col("_source").eqNullSafe(F.col("source"))).drop("source")
+                .withColumn("_whole", whole)
+                .withColumn("_more", F.col("target") - F.col("_whole") * F.col("source_size"))
+                .withColumn("_weight", F.pow(F.lit(2.0), F.col("_step") * LENGTH_POWER)))
+    own = Window.partitionBy("_source")
+    longest_first = own.orderBy(F.desc("_step"))
+    longer = F.coalesce(F.sum("_words").over(longest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    from_here = F.sum(F.col("_words") * F.col("_weight")).over(longest_first.rowsBetween(0, Window.unboundedFollowing))
+    level = F.try_divide(F.col("_more") - longer, from_here)
+    chance = F.least(F.lit(1.0), F.coalesce(F.col("_level") * F.col("_weight"), F.lit(1.0)))
+    return (weighted.withColumn("_level", level)
+            .withColumn("_level", F.max(F.when(F.col("_level") * F.col("_weight") <= 1, F.struct("_step", "_level")))
+                        .over(own)["_level"])
+            .withColumn("_chance", F.when(F.col("_more") > 0, chance).otherwise(0.0))
+            .withColumn("_whole", F.col("_whole") + F.floor("_chance"))
+            .withColumn("_chance", F.col("_chance") - F.floor("_chance"))
+            .withColumn("_rest", F.col("target") - F.sum(F.col("_whole") * F.col("_words")).over(own))
+            .select("_source", "_step", "source_size", "target", "_whole", "_chance", "_rest"))
+
+
+def length_step(size: Column) -> Column:
+    """How often a length can be halved."""
+    return F.length(F.bin(size)) - 1
+
+
 def mix(docs: DataFrame, weights: list[int], share: float, most: float = 2.0, seed: int = 0) -> DataFrame:
     """How often the mix takes each document: ``doc_id, source, size, source_size, target, copies``.
 
@@ -67,16 +105,12 @@ def mix(docs: DataFrame, weights: list[int], share: float, most: float = 2.0, se
     """
     sized = keep(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     targets = keep(source_targets(sized, weights, share, most), "targets")
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    wanted = targets.withColumn("_ratio", ratio).select(
-        F.col("source").alias("_source"), "source_size", "target", F.floor("_ratio").alias("_whole"),
-        (F.col("_ratio") - F.floor("_ratio")).alias("_chance"),
-        (F.col("target") - F.floor("_ratio") * F.col("source_size")).alias("_rest"))
+    wanted = keep(inclusion_odds(sized, targets), "odds")
     # 52 random bits: above 0, below 1.
     random = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / float(1 << 52)
     odds = random / (1 - random) / (F.col("_chance") / (1 - F.col("_chance")))
     # odds / (1 + odds) has the same order and lies between 0 and 1.
-    drawn = (sized.join(wanted, F.col("source").eqNullSafe(F.col("_source")))
+    drawn = (sized.join(wanted, F.col("source").eqNullSafe(F.col("_source")) & (length_step(F.col("size")) == F.col("_step")))
              .withColumn("_rank", F.when(F.col("_chance") > 0, odds / (1 + odds)).otherwise(1.0))
              .withColumn("_range", F.least(F.floor(F.col("_rank") * RANK_RANGES), F.lit(RANK_RANGES - 1))))
 

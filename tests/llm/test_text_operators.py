@@ -82,6 +82,9 @@ def test_quality_separates_held_out_texts(spark):
     assert all(found[i]["predicted"] == i % 2 for i in range(400) if found[i]["held_out"])
     assert {r["doc_id"] for r in accept(docs, labels).collect()} == {i for i, r in found.items() if r["predicted"]}
     assert score_quality(documents(spark, []), labels).count() == 0
+    for own, score in (("quality = 1", 1), ("quality = 0", 0), ("false", 0.5)):  # nothing to tell classes apart by
+        found = score_quality(docs, labels.filter(own)).collect()
+        assert len(found) == 402 and {round(r["score"], 6) for r in found} == {score}
 
 
 def test_most_common_word_is_that_of_the_whole_text():
@@ -112,6 +115,21 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mix(documents(spark, []), [3, 1, 2], 1.5).count() == 0
 
 
+def test_mix_takes_longer_texts_more_often(spark):
+    rows = [(i, "a", " ".join(["w"] * (4 if i % 2 else 64))) for i in range(4000)] + [(5000, "b", None), (5001, "b", "")]
+    found = mix(documents(spark, rows), [1], 0.5).collect()
+    # Half of 136,000 words. Chances are level * weight, and the weights of 4 and 64 words are 1 to 2.
+    level = 68000 / (2000 * 4 * 2 ** 0.5 + 2000 * 64 * 2 ** 1.5)
+    for size, weight in ((4, 2 ** 0.5), (64, 2 ** 1.5)):
+        copies = [r["copies"] for r in found if r["size"] == size]
+        assert max(copies) == 1 and sum(copies) / len(copies) == pytest.approx(level * weight, abs=0.04)
+    assert [r["copies"] for r in found if r["source"] == "b"] == [0, 0]
+    # At 0.9 of all words the longer texts are certain, and only shorter ones are drawn.
+    found = mix(documents(spark, [(i, "a", "w " * (4 if i % 2 else 64)) for i in range(100)] + [(200, "a", "w " * 200)]), [1], 0.96).collect()
+    assert all(r["copies"] == 1 for r in found if r["size"] == 200)
+    assert abs(sum(r["copies"] * r["size"] for r in found) - 0.96 * 3600) <= 32
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rows = [(i, "a", "same text" if i % 3 == 0 else " ".join(words(i, 1 + i % 40))) for i in range(4000)] + [(1, "a", None)]
     found = shard(documents(spark, rows), 8, piece_bytes=2000).select("doc_id", "size", "shard", "slot", "text").collect()
