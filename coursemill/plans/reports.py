@@ -28,9 +28,11 @@ def _checks_per_course(docs: DataFrame, store_listing: DataFrame, cdn: str) -> D
 
 def report_records(pre: DataFrame, post: DataFrame, docs: DataFrame, store_listing: DataFrame,
                    run: DataFrame, issues: DataFrame, cdn: str = CH.DEFAULT_CDN) -> DataFrame:
-    """``report, course, status, body`` for the three reports. A course's record
-    gathers its own check or issue rows, which archive screening bounds (at most
-    20,000 members per package)."""
+    """``report, course, status, body`` for the three reports.
+
+    A course's record holds all its own checks or issues. These come from one stored document, or from one
+    package's members and manifest, so a record is never much larger than what was one row before.
+    """
     pre_rows = pre.select(F.lit("pre_audit").alias("report"), F.col("package_id").alias("course"),
                           F.when(F.col("has_issues"), F.lit("issues")).otherwise(F.lit("clean")).alias("status"),
                           F.to_json(F.struct(*pre.columns)).alias("body"))
@@ -47,8 +49,8 @@ def report_records(pre: DataFrame, post: DataFrame, docs: DataFrame, store_listi
 
 
 def write_reports(records: DataFrame, path: str, fmt: str = "json") -> DataFrame:
-    """Write the records, one folder per report, and return what was written."""
-    writer = records.write.mode("overwrite").partitionBy("report")
+    """Write the records to a new folder, one folder per report, and return what was written."""
+    writer = records.write.partitionBy("report")
     if fmt == "json":
         writer.json(path)
         back = records.sparkSession.read.json(path)
