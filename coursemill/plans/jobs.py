@@ -8,6 +8,8 @@ building blocks they compose live in ``coursemill.sources`` and
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,13 @@ from coursemill.operators import catalog as CA
 from coursemill.operators import checks as CH
 from coursemill.operators import files as FI
 from coursemill.operators import manifest as MA
+from coursemill.operators import questions as QU
 from coursemill.operators import runs as RU
 from coursemill.operators.curriculum import doc_summary, reconcile_counts as _reconcile
 from coursemill.operators.issues import rollup_issues as _rollup
 from coursemill.plans import pre_audit as PA
 from coursemill.sources import api as API
-from coursemill.session import run_token, work_path
+from coursemill.session import materialize, run_token, work_path
 from coursemill.sources import archives as AR
 from coursemill.sources import zip_archives as ZA
 from coursemill.sources.tables import Corpus
@@ -180,6 +183,25 @@ def mark_correct_answers(spark, base) -> DataFrame:
         "package_id", "quiz_id", "question_pos", "answer_pos", "weight")
 
 
+def build_question_bank(spark, base) -> DataFrame:
+    """The questions of all packages for the target's question bank; quizzes are also written as nested documents."""
+    s = _c(spark, base).shredded
+    bank = materialize(QU.build_question_bank(s.questions, s.answers))
+    QU.quiz_documents(bank).write.json(work_path(spark, "question_bank", uuid.uuid4().hex, "quizzes"))
+    return bank
+
+
+def audit_quizzes(spark, base) -> DataFrame:
+    """Quizzes that can't be graded as they are; broken questions and tasks for empty quizzes are written beside."""
+    s = _c(spark, base).shredded
+    faults = materialize(QU.question_faults(s.questions, s.answers))
+    audited = materialize(QU.audit_quizzes(s.quizzes, faults))
+    folder = work_path(spark, "quiz_audit", uuid.uuid4().hex)
+    faults.filter(F.size("faults") > 0).write.json(f"{folder}/broken_questions")
+    QU.quiz_tasks(audited).write.json(f"{folder}/manual_tasks")
+    return audited
+
+
 def extract_discussions(spark, base) -> DataFrame:
     return _c(spark, base).shredded.discussions
 
@@ -502,7 +524,7 @@ def write_reports(spark, base) -> DataFrame:
     issues = read_workspace_table(spark, ws, "issues")
     records = report_records(audit_packages(spark, base), CH.audit_courses(c.course_docs, c.store_listing),
                              c.course_docs, c.store_listing, outcomes, issues)
-    return write(records, work_path(spark, "reports", run_token(c.base)))
+    return write(records, work_path(spark, "reports", uuid.uuid4().hex))
 
 
 def ingest_api_courses(spark, base) -> DataFrame:
@@ -532,7 +554,10 @@ def load_native_export(spark, base) -> DataFrame:
 
 
 def union_questions(spark, base) -> DataFrame:
-    return API.union_questions(API.normalize_api_questions(_c(spark, base).table("api_questions")))
+    """Questions of quizzes, and of the question groups and banks where the corpus has such tables."""
+    c = _c(spark, base)
+    return API.union_questions(c.table("api_questions"), c.table_if_landed("api_question_groups"),
+                               c.table_if_landed("api_question_banks"))
 
 
 def check_xml_conformance(spark, base, xsd_path: str | None = None) -> DataFrame:

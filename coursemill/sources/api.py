@@ -189,15 +189,42 @@ def export_standalone_pages(api_wiki_pages: DataFrame, api_courses: DataFrame) -
     return pages.select("course_id", "url", safe_filename(F.col("title")).alias("filename"), doc.alias("html"))
 
 
-def union_questions(direct: DataFrame, grouped: DataFrame | None = None,
-                    banked: DataFrame | None = None) -> DataFrame:
-    """Direct, grouped and banked questions in one table, tagged by ``source``.
-    The landed snapshot holds direct questions only; callers pass the others."""
-    out = direct.withColumn("source", F.lit("direct"))
-    for df, tag in ((grouped, "group"), (banked, "bank")):
-        if df is not None:
-            out = out.unionByName(df.withColumn("source", F.lit(tag)), allowMissingColumns=True)
-    return out
+def contained_questions(containers: DataFrame) -> DataFrame:
+    """The questions inside question groups or banks, normalised like those of quizzes.
+
+    ``containers`` has ``id`` and ``questions`` (structs with the columns of ``api_questions``).
+    Returns the columns of ``normalize_api_questions`` and ``container_id``; positions count within
+    a container. A container landed several times counts once, as does a question in it.
+    """
+    rows = _one_per_id(containers.select("id", "questions")).select(F.col("id").alias("container_id"), F.inline("questions"))
+    # The same question may be in several containers.
+    own = rows.withColumn("quiz_id", F.col("container_id")).withColumn("id", F.struct("container_id", "id")).drop("container_id")
+    return normalize_api_questions(own).select("id.id", "id.container_id", F.col("question_pos"), "title", "question_type",
+                                               "points_possible", "answers")
+
+
+def union_questions(api_questions: DataFrame, groups: DataFrame | None = None, banks: DataFrame | None = None) -> DataFrame:
+    """All questions of a snapshot in one table, tagged by ``source``: direct, group or bank.
+
+    ``groups`` (``id, quiz_id, pick_count, question_points, questions``) are parts of quizzes that show some of
+    their questions, each for the group's points. ``banks`` (``id, questions``) belong to no quiz. A
+    question that is in several places is listed for each.
+    """
+    columns = ["id", "quiz_id", "question_pos", "title", "question_type", "points_possible", "answers"]
+    none = F.lit(None).cast("long")
+    found = normalize_api_questions(api_questions).select(
+        *columns, F.lit("direct").alias("source"), none.alias("container_id"), none.cast("int").alias("pick_count"))
+    if groups is not None:
+        settings = _one_per_id(groups.select("id", "quiz_id", "pick_count", "question_points")).withColumnRenamed("id", "container_id")
+        found = found.unionByName(
+            contained_questions(groups).join(settings, "container_id")
+            .withColumn("points_possible", F.coalesce("question_points", "points_possible"))
+            .select(*columns, F.lit("group").alias("source"), "container_id", "pick_count"))
+    if banks is not None:
+        found = found.unionByName(
+            contained_questions(banks).withColumn("quiz_id", none)
+            .select(*columns, F.lit("bank").alias("source"), "container_id", none.cast("int").alias("pick_count")))
+    return found
 
 
 # DuckDB SQL over the landed tables that states the same results as the

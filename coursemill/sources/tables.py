@@ -67,6 +67,11 @@ class Corpus:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
 
+    def table_if_landed(self, name: str) -> DataFrame | None:
+        """A table that not every corpus has."""
+        from coursemill.plans.storage import path_exists
+        return self.table(name) if path_exists(self.spark, f"{self.base.rstrip('/')}/{name}.parquet") else None
+
     @classmethod
     def restricted(cls, corpus: "Corpus", packages: DataFrame) -> "Corpus":
         """The same corpus limited to the given packages and their members.
