@@ -128,11 +128,15 @@ def _containment_matches(resources: DataFrame, keys: DataFrame) -> DataFrame:
     return _occurring(r, "skey", keys, "tkey").unionByName(_occurring(keys, "tkey", r, "skey"))
 
 
+def _uploadable(package_files: DataFrame) -> DataFrame:
+    return package_files.filter(~F.col("is_dir") & F.col("content").isNotNull()
+                                & F.lower("rel_path").rlike(r"\.(" + "|".join(UPLOADABLE_EXTS) + r")$"))
+
+
 def member_digests(package_files: DataFrame, wanted: DataFrame) -> DataFrame:
     """SHA-256 of the bytes of the wanted (package_id, rel_path) members, rebased on
     the archive root. Hashing happens before the shuffle."""
-    hashed = (package_files.filter(~F.col("is_dir") & F.col("content").isNotNull()
-                                   & F.lower("rel_path").rlike(r"\.(" + "|".join(UPLOADABLE_EXTS) + r")$"))
+    hashed = (_uploadable(package_files)
               .select("package_id", F.col("rel_path").alias("listed_path"), F.sha2("content", 256).alias("sha256")))
     wrappers = archive_wrappers(package_files.select("package_id", "rel_path"))
     rebased = (hashed.join(wrappers, "package_id", "left")
@@ -169,7 +173,7 @@ def copy_assets(asset_map: DataFrame, package_files: DataFrame, store_dir: str)
     and renamed, so a retried task never leaves a partial object. Returns the
     asset map rows with ``copied`` (false when the object already existed)."""
     wanted = asset_map.filter(F.col("outcome") == "uploaded").select("package_id", "listed_path", "object_key")
-    members = package_files.filter(~F.col("is_dir") & F.col("content").isNotNull()) \
+    members = _uploadable(package_files) \
         .select("package_id", F.col("rel_path").alias("listed_path"), "content")
     # Only the bytes of assets to copy are de-duplicated, after the join.
     todo = members.join(wanted, ["package_id", "listed_path"]).dropDuplicates(["object_key"]).select("object_key", "content")

@@ -30,6 +30,20 @@ def _members(package_files: DataFrame, listed_regex: str, rebased_regex: str) ->
             .filter(F.col("rel_path").rlike(rebased_regex)))
 
 
+def readable_members(package_files: DataFrame, resources: DataFrame) -> DataFrame:
+    """Every member that a parser of this module may read, once, as ``member_contents`` gives it.
+
+    Written once and handed to the parsers in place of ``package_files``, it saves each its own pass over
+    the bytes of the corpus. Topics and links may have any file name.
+    """
+    by_name = F.lower("rel_path").rlike(r"\.(xml|html|htm|pptx)$")
+    members = member_contents(package_files, by_name)
+    others = _resource_paths(resources, _is_topic() | _is_link()).filter(~by_name)
+    if others.isEmpty():
+        return members
+    return members.unionByName(member_contents(package_files, ~by_name, wanted=others))
+
+
 def _parse_error(df: DataFrame, stage: str, severity: str, error_type: str, what: str) -> DataFrame:
     bad = df.filter(~F.col("p.ok"))
     return issue(bad, stage, severity, error_type,
@@ -214,18 +228,27 @@ def extract_answers(questions: DataFrame) -> DataFrame:
 
 
 # -- discussions and web links ------------------------------------------------------
+def _is_topic() -> F.Column:
+    return F.contains(F.lower("type"), F.lit("discussion")) | F.contains(F.lower("type"), F.lit("imsdt"))
+
+
+def _is_link() -> F.Column:
+    return F.contains(F.lower("type"), F.lit("weblink")) | F.contains(F.lower("type"), F.lit("imswl"))
+
+
+def _resource_paths(resources: DataFrame, type_cond) -> DataFrame:
+    return resources.filter(type_cond).select("package_id", "resource_id",
+                                              F.coalesce("href", F.element_at("file_hrefs", 1)).alias("rel_path"))
+
+
 def _resource_members(package_files: DataFrame, resources: DataFrame, type_cond) -> DataFrame:
-    r = (resources.filter(type_cond)
-         .select("package_id", "resource_id",
-                 F.coalesce("href", F.element_at("file_hrefs", 1)).alias("rel_path")))
+    r = _resource_paths(resources, type_cond)
     m = member_contents(package_files, wanted=r)
     return r.join(m.select("package_id", "rel_path", "content"), ["package_id", "rel_path"])
 
 
 def parse_discussions(package_files: DataFrame, resources: DataFrame) -> DataFrame:
-    t = F.lower("type")
-    m = _resource_members(package_files, resources,
-                          F.contains(t, F.lit("discussion")) | F.contains(t, F.lit("imsdt")))
+    m = _resource_members(package_files, resources, _is_topic())
     return m.select("package_id", "resource_id", "rel_path", parse_discussion_udf("content").alias("p"))
 
 
@@ -237,9 +260,7 @@ def extract_discussions(parsed: DataFrame) -> DataFrame:
 
 
 def parse_weblinks(package_files: DataFrame, resources: DataFrame) -> DataFrame:
-    t = F.lower("type")
-    m = _resource_members(package_files, resources,
-                          F.contains(t, F.lit("weblink")) | F.contains(t, F.lit("imswl")))
+    m = _resource_members(package_files, resources, _is_link())
     return m.select("package_id", "resource_id", "rel_path", parse_weblink_udf("content").alias("p"))
 
 

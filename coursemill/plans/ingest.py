@@ -118,6 +118,7 @@ def _ingest_batch(sub: Corpus, full: Corpus, batch: str, ws: str, cdn: str, stor
     s = gc.shredded
 
     # 2. shredded source tables of the packages that go on.
+    s.read_members_once(lambda members: keep(members, f"{batch}/stage/members"))
     for name in SOURCE_TABLES:
         df = getattr(s, name)
         df.join(go, "package_id", "left_semi").write.mode("overwrite").parquet(f"{batch}/source/{name}")

@@ -11,6 +11,7 @@ once per member, never twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,15 @@ class Shredded:
     def pf(self) -> DataFrame:
         return self.corpus.package_files
 
+    @cached_property
+    def members(self) -> DataFrame:
+        """What the content parsers read: the landed members, or a written copy of those that matter to them."""
+        return self.pf
+
+    def read_members_once(self, write: Callable[[DataFrame], DataFrame]) -> None:
+        """Let all content parsers read one table that ``write`` stores. Worthwhile for plans that run most of them."""
+        self.members = write(C.readable_members(self.pf, self.resources))
+
     # -- manifests -------------------------------------------------------------
     @cached_property
     def courses(self):
@@ -68,11 +78,11 @@ class Shredded:
     # -- content -----------------------------------------------------------------
     @cached_property
     def xml_parsed(self):
-        return materialize(C.parse_xml_pages(self.pf))
+        return materialize(C.parse_xml_pages(self.members))
 
     @cached_property
     def html_parsed(self):
-        return materialize(C.parse_html_pages(self.pf))
+        return materialize(C.parse_html_pages(self.members))
 
     @cached_property
     def xml_pages(self):
@@ -84,7 +94,7 @@ class Shredded:
 
     @cached_property
     def assignments_parsed(self):
-        return materialize(C.parse_assignments(self.pf))
+        return materialize(C.parse_assignments(self.members))
 
     @cached_property
     def assignments(self):
@@ -92,7 +102,7 @@ class Shredded:
 
     @cached_property
     def quizzes_parsed(self):
-        return materialize(C.parse_quizzes(self.pf))
+        return materialize(C.parse_quizzes(self.members))
 
     @cached_property
     def quizzes(self):
@@ -100,7 +110,7 @@ class Shredded:
 
     @cached_property
     def questions_parsed(self):
-        return C.parse_questions(self.pf, self.quizzes)
+        return C.parse_questions(self.members, self.quizzes)
 
     @cached_property
     def question_rows(self):
@@ -116,7 +126,7 @@ class Shredded:
 
     @cached_property
     def discussions_parsed(self):
-        return materialize(C.parse_discussions(self.pf, self.resources))
+        return materialize(C.parse_discussions(self.members, self.resources))
 
     @cached_property
     def discussions(self):
@@ -124,7 +134,7 @@ class Shredded:
 
     @cached_property
     def weblinks_parsed(self):
-        return materialize(C.parse_weblinks(self.pf, self.resources))
+        return materialize(C.parse_weblinks(self.members, self.resources))
 
     @cached_property
     def weblinks(self):
@@ -132,7 +142,7 @@ class Shredded:
 
     @cached_property
     def decks_parsed(self):
-        return materialize(C.parse_decks(self.pf, self.resources))
+        return materialize(C.parse_decks(self.members, self.resources))
 
     @cached_property
     def slides(self):
@@ -144,7 +154,7 @@ class Shredded:
 
     @cached_property
     def recovered(self):
-        return C.recover_orphan_pages(self.pf, self.orphans)
+        return C.recover_orphan_pages(self.members, self.orphans)
 
     @cached_property
     def rekeyed(self):

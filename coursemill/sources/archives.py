@@ -65,7 +65,13 @@ def member_contents(package_files: DataFrame, path_filter=None, wanted: DataFram
     Returns ``package_id, rel_path, listed_path, size_bytes, content``. The
     de-duplication hashes on (package, path), which also spreads the members of
     one very large package over many parsing tasks.
+
+    ``package_files`` may be a written copy of an earlier result, for many readers of the same members.
     """
+    if "listed_path" in package_files.columns:
+        members = package_files if path_filter is None else package_files.filter(path_filter)
+        return members if wanted is None else \
+            members.join(wanted.select("package_id", "rel_path"), ["package_id", "rel_path"], "left_semi")
     members = package_files.filter(~F.col("is_dir") & F.col("content").isNotNull())
     if path_filter is not None:
         members = members.filter(path_filter)

@@ -1,6 +1,6 @@
 """Discussions and web links are read whatever their members are called."""
 
-from small_corpus import package_files
+from small_corpus import package_files, rows
 
 from coursemill.operators import content
 
@@ -19,3 +19,23 @@ def test_topics_and_links_with_any_file_name(spark):
     assert [(r.identifier, r.title, r.body) for r in topics] == [("d1", "Week 1", "Say hello")]
     links = content.extract_weblinks(content.parse_weblinks(files, resources)).collect()
     assert [(r.identifier, r.title, r.url) for r in links] == [("w1", "Library", "https://library.test/")]
+
+
+def test_parsers_read_one_copy_of_their_members(spark):
+    page = "<page><title>T</title><body>Some text of a page</body></page>"
+    files = package_files(spark, [
+        ("p", "course/topic.dat", "<topic><title>Week 1</title><text>Say hello</text></topic>"), ("p", "course/other.dat", "unread"),
+        ("p", "course/link.xml", '<webLink><title>Library</title><url href="https://library.test/"/></webLink>'),
+        ("p", "course/wiki_content/a.xml", page), ("p", "course/wiki_content/a.xml", page), ("p", "course/wiki_content/b.html", "<p>b</p>"),
+        ("q", "wiki_content/c.xml", "<page>"), ("q", "picture.png", b"\x89")])
+    resources = spark.createDataFrame(
+        [("p", "d1", "imsdt_xmlv1p1", "topic.dat", []), ("p", "w1", "imswl_xmlv1p1", "link.xml", [])],
+        "package_id string, resource_id string, type string, href string, file_hrefs array<string>")
+    once = content.readable_members(files, resources)
+    assert rows(once, "package_id", "rel_path") == [("p", "link.xml"), ("p", "topic.dat"), ("p", "wiki_content/a.xml"),
+                                                    ("p", "wiki_content/b.html"), ("q", "wiki_content/c.xml")]
+    assert content.readable_members(files, resources.limit(0)).count() == 4
+    for parse in (content.parse_xml_pages, content.parse_html_pages):
+        assert rows(parse(once)) == rows(parse(files)) != []
+    for parse in (content.parse_discussions, content.parse_weblinks):
+        assert rows(parse(once, resources)) == rows(parse(files, resources)) != []
