@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import types as T
 
 from coursemill.functions.markup import DOCUMENTS_AT_ONCE, document_udf
+from coursemill.plans import shredded
 
 
 class Parsed(dict):
@@ -29,3 +30,13 @@ def test_few_parsed_documents_are_held_at_a_time():
     assert parsed.to_pylist() == [{"ok": d is not None, "error": None, "words": (d or b"").decode().split()}
                                   for d in documents]
     assert most <= 2 * DOCUMENTS_AT_ONCE
+
+
+def test_references_in_items_are_parsed_once(monkeypatch):
+    written = []
+    monkeypatch.setattr(shredded, "item_refs", lambda items: f"references of {items}")
+    monkeypatch.setattr(shredded, "materialize", lambda df: written.append(df) or df)
+    tables = shredded.Shredded(None)
+    tables.__dict__["curriculum_items"] = "items"
+    assert tables.item_refs == tables.item_refs == "references of items"
+    assert written == ["references of items"]
