@@ -3,6 +3,7 @@
 from small_corpus import package_files, rows
 
 from coursemill.operators import content
+from coursemill.sources.archives import member_contents
 
 
 def test_topics_and_links_with_any_file_name(spark):
@@ -39,3 +40,23 @@ def test_parsers_read_one_copy_of_their_members(spark):
         assert rows(parse(once)) == rows(parse(files)) != []
     for parse in (content.parse_discussions, content.parse_weblinks):
         assert rows(parse(once, resources)) == rows(parse(files, resources)) != []
+
+
+def test_bytes_are_shuffled_only_for_who_reads_them(spark):
+    files = package_files(spark, [
+        ("p", "course/topic.xml", "<topic><title>Week 1</title></topic>"), ("p", "course/link.dat", "<webLink/>"),
+        ("p", "course/wiki_content/a.xml", "<page/>"), ("q", "b.html", "<p>b</p>")])
+    resources = spark.createDataFrame(
+        [("p", "d1", "imsdt_xmlv1p1", "topic.xml", []), ("p", "w1", "imswl_xmlv1p1", "link.dat", [])],
+        "package_id string, resource_id string, type string, href string, file_hrefs array<string>")
+    once = content.readable_members(files, resources)
+    assert rows(once.filter("is_topic"), "rel_path") == [("topic.xml",)]
+    assert rows(once.filter("is_link"), "rel_path") == [("link.dat",)]
+    # The wrapper folders come to the members: a large package's bytes don't meet in one task.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = member_contents(files)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
